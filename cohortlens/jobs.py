@@ -322,3 +322,218 @@ def report_csv_snapshot(spark: SparkSession, source_dir: str, target: str | None
 def report_export_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The student report as text cells: blanks for missing values, lists joined."""
     return delivery.as_text(Run(spark, source_dir).student_report())
+
+
+# Data quality
+
+def input_load_validation(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Schema-checked load of every raw input with accepted, quarantined and repeated row counts.
+
+    Quarantined rows are written aside under ``quarantine_dir`` (default: the
+    session's output root).
+    """
+    from cohortlens.plans import quality
+
+    quarantine_dir = quarantine_dir or os.path.join(output_root(spark), "quarantine")
+    return quality.input_load_validation(Inputs(spark, source_dir), quarantine_dir)
+
+
+def config_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Problems in the hand-kept configuration tables."""
+    from cohortlens.plans import quality
+
+    return quality.config_validation(Inputs(spark, source_dir))
+
+
+def activity_dedup(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the activity table without reload copies and return it as stored."""
+    from cohortlens.plans import quality
+
+    target = target or os.path.join(output_root(spark), "activities_dedup")
+    quality.activity_dedup(Inputs(spark, source_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def orphan_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activities whose enrollment is missing or unknown."""
+    from cohortlens.plans import quality
+
+    return quality.orphan_activities(Inputs(spark, source_dir))
+
+
+def late_loaded_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity rows loaded more than two days after they happened."""
+    from cohortlens.plans import quality
+
+    return quality.late_loaded_activities(Inputs(spark, source_dir))
+
+
+def score_store_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scaled scores carried by both stores, compared."""
+    from cohortlens.plans import quality
+
+    return quality.score_store_reconciliation(Inputs(spark, source_dir))
+
+
+def rescored_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attempts carrying one score name more than once in the current store."""
+    from cohortlens.plans import quality
+
+    return quality.rescored_attempts(Inputs(spark, source_dir))
+
+
+def shared_student_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Student numbers held by more than one person profile."""
+    from cohortlens.plans import quality
+
+    return quality.shared_student_ids(Inputs(spark, source_dir))
+
+
+def activities_without_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strict-cohort enrollments with no completed activity."""
+    from cohortlens.plans import quality
+
+    r = Run(spark, source_dir)
+    return quality.activities_without_completion(
+        cohorts.enrollment_cohort_strict(r.inputs, r.rc), r.inputs, r.rc.settings.completed_status)
+
+
+def unmapped_activity_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity names in eligible rows that no lookup row maps to a category."""
+    from cohortlens.plans import quality
+
+    r = Run(spark, source_dir)
+    return quality.unmapped_activity_names(r.parts.eligible, r.inputs)
+
+
+def pre_enrollment_completions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completions dated before their enrollment, per student."""
+    from cohortlens.plans import quality
+
+    return quality.pre_enrollment_completions(Run(spark, source_dir).parts.eligible)
+
+
+def class_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per class code, strict-cohort students and eligible students."""
+    from cohortlens.plans import quality
+
+    r = Run(spark, source_dir)
+    return quality.class_rosters(r.parts.extract, r.parts.eligible)
+
+
+def test_user_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per student, scored attempts flagged as possible test users."""
+    from cohortlens.plans import quality
+
+    return quality.test_user_scores(Run(spark, source_dir).parts.scores)
+
+
+# Analyses
+
+def milestone_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per routing product, report students reaching each milestone exam."""
+    from cohortlens.plans import insights
+
+    r = Run(spark, source_dir)
+    return insights.milestone_funnel(r.summary(), r.earliest(), r.milestones(), r.rc.settings)
+
+
+def score_improvement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnostic-to-final score gain per student with both."""
+    from cohortlens.plans import insights
+
+    return insights.score_improvement(Run(spark, source_dir).milestones())
+
+
+def retake_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retake frequency and best-retake gain per exam."""
+    from cohortlens.plans import insights
+
+    r = Run(spark, source_dir)
+    return insights.retake_analysis(r.parts.scores, r.parts.attempts, r.parts.eligible)
+
+
+def checklist_completion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of detail students who have done each checklist item."""
+    from cohortlens.plans import insights
+
+    r = Run(spark, source_dir)
+    return insights.checklist_completion_rates(r.parts.detail, settings.checklist_items(r.inputs))
+
+
+def weekly_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct students completing something in each calendar week."""
+    from cohortlens.plans import insights
+
+    return insights.weekly_active_students(Run(spark, source_dir).parts.eligible)
+
+
+def student_engagement_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per report student: start speed, last activity and active days."""
+    from cohortlens.plans import insights
+
+    r = Run(spark, source_dir)
+    return insights.student_engagement_timeline(r.profile(), r.parts.eligible)
+
+
+def inactive_students(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None,
+                      days: int = 14) -> DataFrame:
+    """Report students without a completion in the last ``days`` before ``run_time`` (default now)."""
+    from cohortlens.plans import insights
+
+    r = Run(spark, source_dir)
+    run_time = run_time or dt.datetime.now()
+    timeline = insights.student_engagement_timeline(r.profile(), r.parts.eligible)
+    return insights.inactive_students(r.profile(), timeline, run_time, days)
+
+
+def exam_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of first-attempt scores on each milestone exam."""
+    from cohortlens.plans import insights
+
+    r = Run(spark, source_dir)
+    return insights.exam_score_distribution(spark, r.milestones(), r.rc.settings)
+
+
+def product_enrollment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly enrollments, buyers, cancellations and net billing per product."""
+    from cohortlens.plans import insights
+
+    inputs = Inputs(spark, source_dir)
+    return insights.product_enrollment_summary(
+        inputs["purchases"], inputs["products"], inputs["purchase_transactions"], DEFAULT_CONFIG.cancel_code)
+
+
+def activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Study sessions per student, split by thirty quiet minutes."""
+    from cohortlens.plans import insights
+
+    return insights.activity_sessions(Run(spark, source_dir).parts.eligible)
+
+
+def person_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person profiles grouped by shared student number or e-mail."""
+    from cohortlens.plans import insights
+
+    return insights.person_identity_clusters(Inputs(spark, source_dir)["persons"])
+
+
+def approx_students_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct students per product, exact for small ones."""
+    from cohortlens.plans import insights
+
+    return insights.approx_students_per_product(Run(spark, source_dir).parts.eligible)
+
+
+def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of first-attempt scores per exam."""
+    from cohortlens.plans import insights
+
+    return insights.approx_score_quantiles(Run(spark, source_dir).parts.attempts)
+
+
+def final_score_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares fit of the final milestone score on the diagnostic one."""
+    from cohortlens.plans import insights
+
+    return insights.final_score_prediction(Run(spark, source_dir).milestones())

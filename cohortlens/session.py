@@ -39,3 +39,16 @@ def output_root(spark: SparkSession) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "cohortlens")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder, or cache it when none is set."""
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    cached = df.persist()
+    cached.count()
+    return cached
