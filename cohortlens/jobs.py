@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT_CONFIG, ReportConfig
 from cohortlens.plans import cohorts, delivery, extracts, report, routing, settings
 from cohortlens.plans.report import ReportParts
-from cohortlens.session import output_root
+from cohortlens.session import cut_lineage, output_root
 from cohortlens.sources.tables import Inputs
 
 
@@ -280,9 +280,8 @@ def deliver(run: Run, target: str, run_time: dt.datetime) -> DataFrame:
     spark = run.spark
     rc = run.rc
     destinations = settings.destination_routes(run.inputs).select("destination_id")
-    detail = delivery.materialize(run.parts.detail)
-    run.parts.detail = detail
-    full_report = delivery.materialize(run.student_report())
+    detail = run.parts.detail
+    full_report = cut_lineage(run.student_report())
     report_rows = full_report.join(run.routed_report().select("destination_id", "student_id"), "student_id")
     detail_rows = routing.routed_detail_rows(detail, run.detail_pairs())
     delivery.write_destination_tables(report_rows, detail_rows, target)

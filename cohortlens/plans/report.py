@@ -7,7 +7,7 @@ profile spine. Nothing here collects data to the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from cohortlens.operators.joins import attach_blocks
 from cohortlens.operators.ordering import global_row_number
 from cohortlens.plans.extracts import ACTIVITY_EXTRACT_COLUMNS, activity_extract, score_extract
 from cohortlens.plans.settings import ResolvedConfig, category_lookup, checklist_items
+from cohortlens.session import cut_lineage
 from cohortlens.sources.tables import Inputs
 
 PROFILE_COLUMNS = (
@@ -234,25 +235,46 @@ def earliest_primary_enrollment(eligible: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
 class ReportParts:
-    """The shared intermediate results of one report build."""
-
-    rc: ResolvedConfig
-    extract: DataFrame
-    eligible: DataFrame
-    detail: DataFrame
-    scores: DataFrame
-    attempts: DataFrame
-
-
-def build_parts(inputs: Inputs, rc: ResolvedConfig) -> ReportParts:
-    extract = activity_extract(inputs, rc)
-    eligible = eligible_rows(extract, rc)
-    detail = activity_detail(eligible, inputs)
-    scores = score_extract(inputs, rc)
-    attempts = first_exam_attempts(scores, eligible)
-    return ReportParts(rc, extract, eligible, detail, scores, attempts)
+    """The shared intermediate results of one report build, each built on first use.
+
+    Eligible rows, the activity detail and the first exam attempts feed most
+    blocks. Each is materialised once (in the shared checkpoint folder when
+    the session names one), so every block reads the stored result instead of
+    re-deriving the cohort and extract joins.
+    """
+
+    def __init__(self, inputs: Inputs, rc: ResolvedConfig, materialize: bool = True):
+        self.inputs = inputs
+        self.rc = rc
+        self._materialize = materialize
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self._materialize else df
+
+    @cached_property
+    def extract(self) -> DataFrame:
+        return activity_extract(self.inputs, self.rc)
+
+    @cached_property
+    def eligible(self) -> DataFrame:
+        return self._cut(eligible_rows(self.extract, self.rc))
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        return self._cut(activity_detail(self.eligible, self.inputs))
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return score_extract(self.inputs, self.rc)
+
+    @cached_property
+    def attempts(self) -> DataFrame:
+        return self._cut(first_exam_attempts(self.scores, self.eligible))
+
+
+def build_parts(inputs: Inputs, rc: ResolvedConfig, materialize: bool = True) -> ReportParts:
+    return ReportParts(inputs, rc, materialize)
 
 
 def report_columns(rc: ResolvedConfig) -> list[str]:
