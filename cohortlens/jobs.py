@@ -536,3 +536,32 @@ def final_score_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     from cohortlens.plans import insights
 
     return insights.final_score_prediction(Run(spark, source_dir).milestones())
+
+
+# Models
+
+def exam_difficulty_estimates(spark: SparkSession, source_dir: str, abilities_path: str | None = None) -> DataFrame:
+    """Exam difficulties from first-attempt correct counts; student abilities written aside."""
+    from cohortlens.plans import models
+
+    difficulty, ability = models.exam_difficulty(Run(spark, source_dir).parts.attempts)
+    abilities_path = abilities_path or os.path.join(output_root(spark), "student_abilities")
+    ability.write.mode("overwrite").parquet(abilities_path)
+    return difficulty
+
+
+def drop_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop risk of every open enrollment, learned from past enrollments' statuses."""
+    from cohortlens.plans import models
+
+    inputs = Inputs(spark, source_dir)
+    scored, _ = models.drop_risk(inputs["purchases"], inputs["activities"])
+    return scored
+
+
+def student_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Engagement segments of report students."""
+    from cohortlens.plans import models
+
+    run = Run(spark, source_dir)
+    return models.student_segments(run.student_report(), list(run.rc.category_columns))
