@@ -238,8 +238,8 @@ def earliest_primary_enrollment(eligible: DataFrame) -> DataFrame:
 class ReportParts:
     """The shared intermediate results of one report build, each built on first use.
 
-    Eligible rows, the activity detail and the first exam attempts feed most
-    blocks. Each is materialised once (in the shared checkpoint folder when
+    The activity extract, eligible rows, the activity detail and the first
+    exam attempts feed most blocks. Each is materialised once (in the shared checkpoint folder when
     the session names one), so every block reads the stored result instead of
     re-deriving the cohort and extract joins.
     """
@@ -254,7 +254,7 @@ class ReportParts:
 
     @cached_property
     def extract(self) -> DataFrame:
-        return activity_extract(self.inputs, self.rc)
+        return self._cut(activity_extract(self.inputs, self.rc))
 
     @cached_property
     def eligible(self) -> DataFrame:

@@ -121,30 +121,54 @@ def _distinct_in_order(values) -> tuple[str, ...]:
 
 
 def resolve(inputs: Inputs, config: ReportConfig = DEFAULT_CONFIG) -> ResolvedConfig:
-    """Read the configuration tables once and bind their values for the run."""
-    window = bounded_collect(resolve_date_window(inputs, config), 1, "date_window")
-    if not window:
-        raise ConfigError("date_window has no rows")
-    codes = bounded_collect(active_product_codes(inputs).orderBy("row_no"), config.max_config_rows,
-                            "product_lists")
-    primary = _distinct_in_order(r.product_code for r in codes if r.list_name == "primary")
-    companion = _distinct_in_order(r.product_code for r in codes if r.list_name == "companion")
-    cats = bounded_collect(
-        category_lookup(inputs).where(F.col("category").isNotNull())
-        .groupBy("category").agg(F.min("row_no").alias("first_row")).orderBy("first_row"),
-        config.max_config_rows, "assignment_lookup",
+    """Read the configuration tables once and bind their values for the run.
+
+    The window, the active codes and the categories come back in one small
+    job. The lookup and product list tables, which are broadcast into the
+    report and routing joins, are first checked to be within the
+    configuration bound.
+    """
+    sizes = [
+        inputs[t].agg(F.count(F.lit(1)).cast("int").alias("pos")).select(
+            F.lit("size").alias("kind"), "pos", F.lit(t).alias("a"), F.lit(None).cast("string").alias("b"))
+        for t in ("assignment_lookup", "product_lists")
+    ]
+    window = resolve_date_window(inputs, config).select(
+        F.lit("window").alias("kind"), F.lit(None).cast("int").alias("pos"),
+        F.col("window_start").cast("string").alias("a"), F.col("window_end").cast("string").alias("b"),
     )
+    codes = active_product_codes(inputs).select(
+        F.lit("code").alias("kind"), F.col("row_no").alias("pos"), F.col("list_name").alias("a"),
+        F.col("product_code").alias("b"),
+    )
+    cats = category_lookup(inputs).where(F.col("category").isNotNull()).groupBy("category").agg(
+        F.min("row_no").alias("pos")
+    ).select(F.lit("category").alias("kind"), "pos", F.col("category").alias("a"), F.lit(None).cast("string").alias("b"))
+    parts = [window, codes, cats, *sizes]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    rows = bounded_collect(union, 3 * config.max_config_rows + len(sizes), "configuration")
+    for r in rows:
+        if r.kind == "size" and r.pos > config.max_config_rows:
+            raise ConfigError(f"{r.a} has more than {config.max_config_rows} rows; it is not a configuration table")
+    windows = [r for r in rows if r.kind == "window"]
+    if not windows:
+        raise ConfigError("date_window has no rows")
+    code_rows = sorted((r for r in rows if r.kind == "code"), key=lambda r: r.pos)
+    primary = _distinct_in_order(r.b for r in code_rows if r.a == "primary")
+    companion = _distinct_in_order(r.b for r in code_rows if r.a == "companion")
     categories = []
     seen: dict[str, str] = {}
-    for r in cats:
-        name = snake_case(r.category) + "_count"
+    for r in sorted((r for r in rows if r.kind == "category"), key=lambda r: r.pos):
+        name = snake_case(r.a) + "_count"
         if name in seen:
-            raise ConfigError(f"categories {seen[name]!r} and {r.category!r} give one column {name}")
-        seen[name] = r.category
-        categories.append((r.category, name))
+            raise ConfigError(f"categories {seen[name]!r} and {r.a!r} give one column {name}")
+        seen[name] = r.a
+        categories.append((r.a, name))
     return ResolvedConfig(
-        window_start=window[0].window_start,
-        window_end=window[0].window_end,
+        window_start=dt.date.fromisoformat(windows[0].a),
+        window_end=dt.date.fromisoformat(windows[0].b),
         primary_codes=primary,
         companion_codes=companion,
         categories=tuple(categories),
