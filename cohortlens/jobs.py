@@ -25,10 +25,13 @@ class Run:
     """One report run over a source folder: inputs, resolved configuration, shared parts."""
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
-                 config: ReportConfig = DEFAULT_CONFIG, inputs: Inputs | None = None):
+                 config: ReportConfig = DEFAULT_CONFIG, inputs: Inputs | None = None,
+                 materialize: bool = False):
         self.spark = spark
         self.inputs = inputs or Inputs(spark, source_dir)
         self.config = config
+        # Jobs assembling many blocks materialise the shared parts once; single-block jobs run as one plan.
+        self.materialize = materialize
         self._rc = None
         self._parts = None
         self._cache: dict[str, DataFrame] = {}
@@ -42,7 +45,7 @@ class Run:
     @property
     def parts(self) -> ReportParts:
         if self._parts is None:
-            self._parts = report.build_parts(self.inputs, self.rc)
+            self._parts = report.build_parts(self.inputs, self.rc, self.materialize)
         return self._parts
 
     def _memo(self, name, build):
@@ -183,7 +186,7 @@ def activity_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile plus category counts: the activity half of the report."""
-    return Run(spark, source_dir).summary()
+    return Run(spark, source_dir, materialize=True).summary()
 
 
 def primary_code_lists(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,7 +224,7 @@ def practice_test_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def milestone_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-attempt measures of the four milestone exams per detail student."""
-    return Run(spark, source_dir).milestones()
+    return Run(spark, source_dir, materialize=True).milestones()
 
 
 def first_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,30 +246,30 @@ def earliest_primary_enrollment(spark: SparkSession, source_dir: str) -> DataFra
 
 def student_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship one-row-per-student progress report."""
-    return Run(spark, source_dir).student_report()
+    return Run(spark, source_dir, materialize=True).student_report()
 
 
 # Routing and delivery
 
 def routed_student_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Destinations receiving each student's report row."""
-    return Run(spark, source_dir).routed_report()
+    return Run(spark, source_dir, materialize=True).routed_report()
 
 
 def routed_activity_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Destinations receiving each detail row."""
-    return Run(spark, source_dir).routed_detail()
+    return Run(spark, source_dir, materialize=True).routed_detail()
 
 
 def detail_without_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Destinations getting detail for students whose report row they do not get."""
-    r = Run(spark, source_dir)
+    r = Run(spark, source_dir, materialize=True)
     return routing.detail_without_report(r.routed_report(), r.routed_detail())
 
 
 def destination_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students and rows per destination and output."""
-    r = Run(spark, source_dir)
+    r = Run(spark, source_dir, materialize=True)
     return routing.destination_summary(
         settings.destination_routes(r.inputs), r.routed_report(), r.routed_detail()
     )
@@ -301,7 +304,7 @@ def progress_report_delivery(spark: SparkSession, source_dir: str, target: str |
     """
     target = target or os.path.join(output_root(spark), "delivery")
     run_time = run_time or dt.datetime.now().replace(second=0, microsecond=0)
-    return deliver(Run(spark, source_dir), target, run_time)
+    return deliver(Run(spark, source_dir, materialize=True), target, run_time)
 
 
 def report_csv_snapshot(spark: SparkSession, source_dir: str, target: str | None = None,
@@ -309,7 +312,7 @@ def report_csv_snapshot(spark: SparkSession, source_dir: str, target: str | None
     """Write a per-run CSV copy of every destination's report and detail."""
     target = target or os.path.join(output_root(spark), "snapshot")
     run_time = run_time or dt.datetime.now().replace(second=0, microsecond=0)
-    run = Run(spark, source_dir)
+    run = Run(spark, source_dir, materialize=True)
     rc = run.rc
     report_rows = run.student_report().join(
         run.routed_report().select("destination_id", "student_id"), "student_id")
@@ -320,7 +323,7 @@ def report_csv_snapshot(spark: SparkSession, source_dir: str, target: str | None
 
 def report_export_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The student report as text cells: blanks for missing values, lists joined."""
-    return delivery.as_text(Run(spark, source_dir).student_report())
+    return delivery.as_text(Run(spark, source_dir, materialize=True).student_report())
 
 
 # Data quality
@@ -416,7 +419,7 @@ def class_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per class code, strict-cohort students and eligible students."""
     from cohortlens.plans import quality
 
-    r = Run(spark, source_dir)
+    r = Run(spark, source_dir, materialize=True)
     return quality.class_rosters(r.parts.extract, r.parts.eligible)
 
 
@@ -433,7 +436,7 @@ def milestone_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per routing product, report students reaching each milestone exam."""
     from cohortlens.plans import insights
 
-    r = Run(spark, source_dir)
+    r = Run(spark, source_dir, materialize=True)
     return insights.milestone_funnel(r.summary(), r.earliest(), r.milestones(), r.rc.settings)
 
 
@@ -441,14 +444,14 @@ def score_improvement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Diagnostic-to-final score gain per student with both."""
     from cohortlens.plans import insights
 
-    return insights.score_improvement(Run(spark, source_dir).milestones())
+    return insights.score_improvement(Run(spark, source_dir, materialize=True).milestones())
 
 
 def retake_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retake frequency and best-retake gain per exam."""
     from cohortlens.plans import insights
 
-    r = Run(spark, source_dir)
+    r = Run(spark, source_dir, materialize=True)
     return insights.retake_analysis(r.parts.scores, r.parts.attempts, r.parts.eligible)
 
 
@@ -471,7 +474,7 @@ def student_engagement_timeline(spark: SparkSession, source_dir: str) -> DataFra
     """Per report student: start speed, last activity and active days."""
     from cohortlens.plans import insights
 
-    r = Run(spark, source_dir)
+    r = Run(spark, source_dir, materialize=True)
     return insights.student_engagement_timeline(r.profile(), r.parts.eligible)
 
 
@@ -480,7 +483,7 @@ def inactive_students(spark: SparkSession, source_dir: str, run_time: dt.datetim
     """Report students without a completion in the last ``days`` before ``run_time`` (default now)."""
     from cohortlens.plans import insights
 
-    r = Run(spark, source_dir)
+    r = Run(spark, source_dir, materialize=True)
     run_time = run_time or dt.datetime.now()
     timeline = insights.student_engagement_timeline(r.profile(), r.parts.eligible)
     return insights.inactive_students(r.profile(), timeline, run_time, days)
@@ -490,7 +493,7 @@ def exam_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread of first-attempt scores on each milestone exam."""
     from cohortlens.plans import insights
 
-    r = Run(spark, source_dir)
+    r = Run(spark, source_dir, materialize=True)
     return insights.exam_score_distribution(spark, r.milestones(), r.rc.settings)
 
 
@@ -535,7 +538,7 @@ def final_score_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares fit of the final milestone score on the diagnostic one."""
     from cohortlens.plans import insights
 
-    return insights.final_score_prediction(Run(spark, source_dir).milestones())
+    return insights.final_score_prediction(Run(spark, source_dir, materialize=True).milestones())
 
 
 # Models
@@ -563,5 +566,5 @@ def student_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Engagement segments of report students."""
     from cohortlens.plans import models
 
-    run = Run(spark, source_dir)
+    run = Run(spark, source_dir, materialize=True)
     return models.student_segments(run.student_report(), list(run.rc.category_columns))
