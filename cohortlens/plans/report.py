@@ -35,16 +35,26 @@ PROFILE_COLUMNS = (
 
 
 def eligible_rows(extract: DataFrame, rc: ResolvedConfig) -> DataFrame:
-    """Primary product rows (rank 0) plus companion rows (rank 1) of students holding a primary row."""
-    primary = extract.where(in_codes(F.col("product_code"), rc.primary_codes))
-    holders = primary.select("student_id").where(F.col("student_id").isNotNull())
-    companion = extract.where(in_codes(F.col("product_code"), rc.companion_codes)).join(
-        holders, "student_id", "left_semi"
+    """Primary product rows (rank 0) plus companion rows (rank 1) of students holding a primary row.
+
+    One pass over the in-scope rows: each is left-joined to the distinct
+    students holding a primary row (the skewed side stays on the left, where
+    adaptive execution can split it), and given rank 0 if its code is primary
+    and rank 1 if it is a companion code of a holder; a code on both lists
+    gives both ranks.
+    """
+    is_primary = in_codes(F.col("product_code"), rc.primary_codes)
+    is_companion = in_codes(F.col("product_code"), rc.companion_codes)
+    holders = extract.where(is_primary & F.col("student_id").isNotNull()).select("student_id").distinct().withColumn(
+        "__holder", F.lit(True)
     )
-    cols = list(ACTIVITY_EXTRACT_COLUMNS)
-    return primary.select(*cols, F.lit(0).alias("cohort_rank")).unionByName(
-        companion.select(*cols, F.lit(1).alias("cohort_rank"))
+    rows = extract.where(is_primary | is_companion).join(holders, "student_id", "left")
+    ranks = F.filter(
+        F.array(F.when(is_primary, F.lit(0)),
+                F.when(is_companion & F.coalesce(F.col("__holder"), F.lit(False)), F.lit(1))),
+        lambda r: r.isNotNull(),
     )
+    return rows.select(*ACTIVITY_EXTRACT_COLUMNS, F.explode(ranks).alias("cohort_rank"))
 
 
 def student_profile(eligible: DataFrame) -> DataFrame:
