@@ -124,3 +124,16 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_window_start_must_parse_and_blank_end_adds_five_years(spark):
+    import pytest
+
+    from cohortlens.plans import settings
+
+    leap = tiny_inputs(spark, date_window=[(2, "2024-02-29", None), (5, "garbage", "1/1/2020")])
+    rc = settings.resolve(leap)
+    assert (rc.window_start, rc.window_end) == (dt.date(2024, 2, 29), dt.date(2029, 2, 28))
+    bad = tiny_inputs(spark, date_window=[(1, "  not a date ", "")])
+    with pytest.raises(Exception, match="does not parse"):
+        settings.resolve(bad)
