@@ -12,7 +12,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, ReportConfig
 from cohortlens.plans import cohorts, delivery, extracts, report, routing, settings
