@@ -102,7 +102,6 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str
     Texts are reduced to n-gram bits on the executors; only those bits reach the driver. Rows with a
     null text or label, or without letters, teach nothing.
     """
-    usable = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
     every_bin = np.arange(BINS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +110,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str
                 bits = np.packbits(presence(batch.column(0).slice(start, stop - start), every_bin, BINS), axis=1)
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(start, stop - start), pa.array([b.tobytes() for b in bits])], names=["label", "bits"])
 
-    sample = balanced_sample(usable.select(text, label, key), label, per_language, key)
+    sample = balanced_sample(labelled.where(F.col(label).isNotNull()), label, per_language, key).where(F.col(text).rlike(r"\p{L}"))
     rows = sample.select(text, F.col(label).cast("string")).mapInArrow(run, "label string, bits binary").collect()
     if not rows:
         raise ValueError("no labelled text to learn languages from")

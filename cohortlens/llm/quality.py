@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.llm.bpe import text_runs
-from cohortlens.llm.sampling import balanced_sample
+from cohortlens.llm.sampling import labelled_texts
 
 #: Labelled texts of each kind that the model is fitted on; half build the dictionaries.
 PER_LABEL = 1200
@@ -88,18 +88,17 @@ def _at_least(samples: list[bytes], count: int = 200) -> list[bytes]:
     return samples * -(-count // max(len(samples), 1))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = PER_LABEL) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = PER_LABEL) -> QualityModel:
     """Fit a model on about ``per_label`` whole texts each with label 1 and label 0.
 
-    Rows with another or no label, or an empty text, teach nothing.
+    ``labels`` holds the label of some documents by ``key``. Empty texts teach nothing.
     """
-    usable = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0)).select(key, label, text)
-    counts = {r[label]: r["count"] for r in usable.groupBy(label).count().collect()}
-    if len(counts) < 2:
-        raise ValueError("labelled texts of both kinds are needed")
-    rows = sorted(balanced_sample(usable, label, per_label, key).collect())
+    sample, share = labelled_texts(docs, labels, label, per_label, key, text)
+    rows = sorted(sample.where(F.length(text) > 0).select(key, label, text).collect())
     good, bad = ([r[text].encode() for r in rows if r[label] == kind] for kind in (1, 0))
-    return fit(good, bad, counts[1] / sum(counts.values()))
+    if not good or not bad:
+        raise ValueError("labelled texts of both kinds are needed")
+    return fit(good, bad, share)
 
 
 def score(docs: DataFrame, model: QualityModel, text: str = "text", result: str = "quality_score") -> DataFrame:

@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.sampling import balanced_sample
+from cohortlens.llm.sampling import labelled_texts
 from cohortlens.llm.words import byte_table, chunks, find_words, prefix_hashes
 
 #: Terms are hashed to this many bins; bins that tell toxic texts from others become features.
@@ -110,16 +109,13 @@ def feature_rows(owners: np.ndarray, bins: np.ndarray, feature_of_bin: np.ndarra
     return rows
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", per_label: int = PER_LABEL) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", per_label: int = PER_LABEL) -> ToxicityModel:
     """Fit a model on about ``per_label`` whole texts each with label 1 and label 0.
 
-    Texts are reduced to distinct term numbers on the executors. Rows with another or no label, or a
-    null text, teach nothing.
+    ``labels`` holds the label of some documents by ``key``. Texts are reduced to distinct term
+    numbers on the executors.
     """
-    usable = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(text, F.col(label).cast("int").alias(label), key)
-    counts = {r[label]: r["count"] for r in usable.groupBy(label).count().collect()}
-    if len(counts) < 2:
-        raise ValueError("labelled texts of both kinds are needed")
+    sample, share = labelled_texts(docs, labels, label, per_label, key, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,13 +128,15 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
                 part = batch.slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays([part.column(2), part.column(1), pa.array(raw, type=pa.binary())], names=["key", "toxic", "bins"])
 
-    key_type = usable.schema[key].dataType.simpleString()
-    rows = balanced_sample(usable, label, per_label, key).mapInArrow(run, f"key {key_type}, toxic int, bins binary").collect()
+    key_type = sample.schema[key].dataType.simpleString()
+    rows = sample.select(text, label, key).mapInArrow(run, f"key {key_type}, toxic int, bins binary").collect()
     rows.sort(key=lambda r: r["key"])
     found = [np.frombuffer(r["bins"], dtype="<i4").astype(np.int64) for r in rows]
     owners = np.repeat(np.arange(len(rows)), [len(x) for x in found])
     toxic = np.array([r["toxic"] for r in rows])
-    return fit(owners, np.concatenate(found), toxic, counts[1] / sum(counts.values()))
+    if len(set(toxic)) < 2:
+        raise ValueError("labelled texts of both kinds are needed")
+    return fit(owners, np.concatenate(found), toxic, share)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", result: str = "toxicity") -> DataFrame:
