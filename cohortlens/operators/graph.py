@@ -1,4 +1,4 @@
-"""Connected components over a node-to-key link table, by iterative min-label propagation."""
+"""Connected components as DataFrame jobs."""
 
 from __future__ import annotations
 
@@ -8,30 +8,49 @@ from pyspark.sql import functions as F
 from cohortlens.session import cut_lineage
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, key: str,
-                         max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every node's larger neighbours to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    centre = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return both.where("b > a").join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the smallest of them; ``a`` exceeds ``b``."""
+    centre = edges.groupBy("a").agg(F.min("b").alias("m"))
+    others = edges.join(centre, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return others.unionByName(centre.withColumnRenamed("m", "b")).distinct()
+
+
+def component_of_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Return (node, component) for every node that an edge connects to another one.
+
+    The component is its smallest node. Large-star and small-star steps alternate until nothing
+    changes, so chains of any length settle in a number of rounds that grows with the logarithm of
+    the number of nodes. Edges are written to the checkpoint folder each round. A node with very
+    many edges costs one partial minimum per task.
+    """
+    ends = F.greatest(a, b).alias("a"), F.least(a, b).alias("b")
+    edges = cut_lineage(edges.where(F.col(a) != F.col(b)).select(*ends).distinct())
+    state = None
+    while True:
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state or not now[0]:
+            break
+        state = now
+        edges = cut_lineage(_small_star(_large_star(edges)))
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, key: str) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``links`` joins nodes to shared keys (a node may hold several keys, a key
-    many nodes); nodes sharing a key are connected, transitively. Each round
-    pushes the smallest label through every key and back, as two hash
-    aggregations that combine map-side, so a key shared by a huge number of
-    nodes costs one partial minimum per task. Rounds stop when no label
-    changes; the label table is written to the checkpoint folder each round to
-    keep the lineage short. Returns (node, component).
+    ``links`` joins nodes to shared keys (a node may hold several keys, a key many nodes); nodes
+    sharing a key are connected, transitively. Returns (node, component).
     """
-    labels = cut_lineage(nodes.select(F.col(node), F.col(node).alias("label")).distinct())
-    links = links.select(node, key).where(F.col(key).isNotNull()).distinct()
-    for _ in range(max_rounds):
-        key_min = links.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
-        cand = links.join(key_min, key).groupBy(node).agg(F.min("key_label").alias("cand"))
-        updated = labels.join(cand, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("changed"),
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    links = links.select(node, key).where(F.col(key).isNotNull() & F.col(node).isNotNull())
+    centre = links.groupBy(key).agg(F.min(node).alias("centre"))
+    edges = links.join(centre, key).select(node, "centre")
+    found = component_of_edges(edges, node, "centre").withColumnRenamed("node", node)
+    return nodes.select(node).distinct().join(found, node, "left").select(node, F.coalesce("component", node).alias("component"))
