@@ -27,6 +27,9 @@ WINDOW = 50
 #: Words of the groups that anchors are chosen from, as a share of the window.
 GROUP_SHARE = 0.5
 
+#: Stands for a null id within joins.
+NO_ID = -(1 << 63)
+
 _SPACED = byte_table("spaced")
 
 
@@ -48,7 +51,8 @@ def anchors(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
 
 
 def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return docs.withColumns({"passage_key": F.col(key), "passage_text": F.xxhash64(text)})
+    """Add join keys that are never null, so that no filter on them tells equal exchanges apart."""
+    return docs.withColumns({"passage_key": F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)), "passage_text": F.xxhash64(text)})
 
 
 def _texts_with_anchors(rows: DataFrame, text: str, window: int) -> DataFrame:
@@ -135,7 +139,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     Words are separated by ASCII white space. Adds ``n_words``, ``n_removed``, ``removed_spans``
     (ranges [start, end) of words) and ``kept_text``, the other words joined by single spaces, or
-    null where nothing is removed and the text stays as it is. Windows are judged on the input, not
+    null where nothing is removed and the text stays as it is. The id must be a whole number. Windows are judged on the input, not
     on what is left of it. Null texts have no words; rows with a null id neither lose words nor
     cause a removal; rows that repeat an id don't count against each other. Columns already named
     like the new ones are replaced.
@@ -145,7 +149,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     """
     docs = docs.drop("n_words", "n_removed", "removed_spans", "kept_text")
     keys = ["passage_key", "passage_text"]
-    texts = _keyed(docs, key, text).select(*keys, text).repartition(*keys)
+    # Used below both to find windows and to cut them out; Spark moves the texts only once.
+    texts = _keyed(docs, key, text).drop(key).repartition(*keys)
     sizes = _keyed(docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()), key, text).select(*keys, F.length(text).alias("size"), text)
     known = stored(_texts_with_anchors(sizes, text, window), "anchors")
     firsts = known.groupBy("passage_text", "size").agg(F.min("passage_key").alias("first_key"), F.count(F.lit(1)).alias("copies"))
@@ -153,10 +158,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     single = known.select(*keys, F.explode("anchors").alias("anchor"))
     shared = single.groupBy("anchor").agg(F.min("passage_text").alias("a"), F.max("passage_text").alias("b")).where("a < b").select("anchor")
     suspects = single.join(shared, "anchor").groupBy(*keys).agg(F.collect_set("anchor").alias("anchors")).join(copies, keys, "left_anti")
-    found = _windows(texts.join(suspects, keys), text, window)
+    found = _windows(texts.select(*keys, text).join(suspects, keys), text, window)
     earliest = found.groupBy("window").agg(F.min("passage_key").alias("first_key"), F.max("passage_key").alias("last_key")).where("first_key < last_key")
     repeats = found.join(earliest.select("window", "first_key"), "window").where("passage_key > first_key").groupBy(*keys).agg(F.collect_set("place").alias("places"))
     whole = copies.select(*keys, F.array().cast("array<int>").alias("passage_places"), F.lit(True).alias("passage_copied"))
     cuts = repeats.select(*keys, F.col("places").alias("passage_places"), F.lit(False).alias("passage_copied")).unionByName(whole)
-    marked = _keyed(docs, key, text).repartition(*keys).join(cuts, keys, "left").drop(*keys)
-    return _without_repeats(marked.withColumn("passage_copied", F.coalesce("passage_copied", F.lit(False))), text, window)
+    marked = texts.join(cuts, keys, "left").withColumn("passage_copied", F.coalesce("passage_copied", F.lit(False)))
+    marked = marked.withColumn(key, F.nullif("passage_key", F.lit(NO_ID)).cast(docs.schema[key].dataType)).select(*docs.columns, "passage_places", "passage_copied")
+    return _without_repeats(marked, text, window)
