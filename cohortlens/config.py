@@ -54,7 +54,7 @@ class ReportConfig:
     window_date_formats: tuple[str, ...] = ("M/d/yyyy", "yyyy-MM-dd")
     # Run stamps are the run time shifted by this many hours, without daylight saving.
     run_stamp_shift_hours: int = 5
-    run_stamp_format: str = "yyyyMMdd_HHmm"
+    run_stamp_format: str = "%Y%m%d_%H%M"
     # Use the latest instead of the earliest companion completion as class date.
     companion_date_latest: bool = False
     # Largest configuration table the planner accepts before refusing to inline it.

@@ -14,7 +14,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def parse_decimal(col: Column) -> Column:
     """Decimal text as a double, white space ignored; blank or other text gives NULL."""
-    text = F.trim(col)
+    text = F.regexp_replace(col, r"^\s+|\s+$", "")
     return F.when(text.rlike(DECIMAL_TEXT), text.cast("double"))
 
 
@@ -28,15 +28,13 @@ def snake_case(name: str) -> str:
 
 def blank_to_null(col: Column) -> Column:
     """NULL for empty or white-space-only text."""
-    return F.when(F.trim(col) != "", col)
+    return F.when(col.rlike(r"\S"), col)
 
 
 def render_text(col: Column, data_type: T.DataType, list_sep: str = ", ") -> Column:
     """A cell as export text: NULL is empty text and a list is its elements joined."""
     if isinstance(data_type, T.ArrayType):
         as_text = F.array_join(F.transform(col, lambda x: x.cast("string")), list_sep)
-    elif isinstance(data_type, T.TimestampNTZType):
-        as_text = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     else:
         as_text = col.cast("string")
     return F.coalesce(as_text, F.lit(""))

@@ -288,8 +288,8 @@ def deliver(run: Run, target: str, run_time: dt.datetime) -> DataFrame:
     detail_rows = routing.routed_detail_rows(detail, run.detail_pairs())
     delivery.write_destination_tables(report_rows, detail_rows, target)
     stored = {o: delivery.read_if_present(spark, os.path.join(target, o)) for o in delivery.OUTPUTS}
-    stamp = delivery.run_stamp(spark, run_time, rc.settings.run_stamp_shift_hours, rc.settings.run_stamp_format)
-    delivery.write_csv_snapshot(spark, target, stamp, {o: df for o, df in stored.items() if df is not None})
+    stamp = delivery.run_stamp(run_time, rc.settings.run_stamp_shift_hours, rc.settings.run_stamp_format)
+    delivery.write_csv_snapshot(spark, target, stamp, {o: df for o, df in stored.items() if df is not None}, destinations)
     counts = {o: delivery.stored_counts(spark, os.path.join(target, o)) for o in delivery.OUTPUTS}
     return delivery.counts_per_destination(destinations, counts)
 
@@ -316,8 +316,9 @@ def report_csv_snapshot(spark: SparkSession, source_dir: str, target: str | None
     report_rows = run.student_report().join(
         run.routed_report().select("destination_id", "student_id"), "student_id")
     detail_rows = routing.routed_detail_rows(run.parts.detail, run.detail_pairs())
-    stamp = delivery.run_stamp(spark, run_time, rc.settings.run_stamp_shift_hours, rc.settings.run_stamp_format)
-    return delivery.write_csv_snapshot(spark, target, stamp, {"report": report_rows, "detail": detail_rows})
+    stamp = delivery.run_stamp(run_time, rc.settings.run_stamp_shift_hours, rc.settings.run_stamp_format)
+    return delivery.write_csv_snapshot(spark, target, stamp, {"report": report_rows, "detail": detail_rows},
+                                       settings.destination_routes(run.inputs).select("destination_id"))
 
 
 def report_export_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ def activity_category_counts(first: DataFrame, rc: ResolvedConfig) -> DataFrame:
 def activity_summary(profile: DataFrame, counts: DataFrame, rc: ResolvedConfig) -> DataFrame:
     """Profile plus category counts, ranked by student id descending."""
     joined = profile.join(counts, "student_id", "left").select(*PROFILE_COLUMNS, *rc.category_columns)
-    return global_row_number(joined, F.col("student_id").desc(), "report_rank")
+    ranks = global_row_number(profile.select("student_id"), F.col("student_id").desc(), "report_rank")
+    return joined.join(ranks, "student_id").select(*joined.columns, "report_rank")
 
 
 def primary_code_lists(eligible: DataFrame) -> DataFrame:
@@ -315,5 +316,6 @@ def student_report(parts: ReportParts, inputs: Inputs) -> DataFrame:
         earliest_primary_enrollment(parts.eligible),
     ]
     report = attach_blocks(profile, blocks, "student_id")
-    report = global_row_number(report, F.col("student_id").desc(), "report_rank")
+    ranks = global_row_number(profile.select("student_id"), F.col("student_id").desc(), "report_rank")
+    report = report.join(ranks, "student_id")
     return report.select(*report_columns(rc))

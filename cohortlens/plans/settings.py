@@ -35,7 +35,7 @@ def resolve_date_window(inputs: Inputs, config: ReportConfig = DEFAULT_CONFIG) -
     """The enrollment window as two dates, from the first row of the window table.
 
     A blank end means the start plus the configured number of calendar years.
-    An unparseable start fails the job when the row is computed.
+    An unparseable start or end fails the job when the row is computed.
     """
     first = inputs["date_window"].orderBy("row_no").limit(1)
     start = parse_free_date(F.col("window_start"), config.window_date_formats)
@@ -43,10 +43,11 @@ def resolve_date_window(inputs: Inputs, config: ReportConfig = DEFAULT_CONFIG) -
     checked_start = F.when(start.isNull(), F.raise_error(F.concat(
         F.lit("date window start does not parse: "), F.coalesce(F.col("window_start"), F.lit("NULL"))
     )).cast("date")).otherwise(start)
-    return first.select(
-        checked_start.alias("window_start"),
-        F.coalesce(end, add_years(start, config.default_window_years)).alias("window_end"),
-    )
+    unreadable_end = F.raise_error(F.concat(F.lit("date window end does not parse: "), F.col("window_end"))).cast("date")
+    checked_end = (F.when(end.isNotNull(), end)
+                   .when(blank_to_null(F.col("window_end")).isNotNull(), unreadable_end)
+                   .otherwise(add_years(start, config.default_window_years)))
+    return first.select(checked_start.alias("window_start"), checked_end.alias("window_end"))
 
 
 def active_product_codes(inputs: Inputs) -> DataFrame:

@@ -55,3 +55,22 @@ def test_export_text_has_no_nulls_and_joined_lists(spark, sf001):
     assert all(v == 0 for v in nulls)
     sample = text.where(F.col("enrollment_count") == "2").select("enrollment_ids").first()
     assert sample is None or ", " in sample.enrollment_ids
+
+
+def test_snapshot_gives_text_back_as_written(spark, scratch_dir):
+    import datetime as dt
+
+    from cohortlens.plans import delivery
+
+    # Made-up cells with everything that CSV readers trip over.
+    rows = [("001", ' a\nb "c", ', dt.datetime(2024, 3, 10, 2, 30, 0, 5)), ("1", "x", None)]
+    frame = spark.createDataFrame(rows, "destination_id string, cell string, at timestamp_ntz")
+    destinations = spark.createDataFrame([("001",), ("1",), ("empty",)], "destination_id string")
+    stamp = delivery.run_stamp(dt.datetime(2024, 3, 10, 7, 30), 5, "%Y%m%d_%H%M")
+    counts = delivery.write_csv_snapshot(spark, scratch_dir, stamp, {"report": frame}, destinations)
+    assert stamp == "20240310_0230"
+    assert sorted((r.destination_id, r.row_count) for r in counts.collect()) == [("001", 1), ("1", 1), ("empty", 0)]
+    folder = f"{scratch_dir}/snapshots/run_stamp={stamp}/report"
+    back = spark.read.options(**delivery.CSV_FORMAT).option("multiLine", True).csv(f"{folder}/destination_id=001").collect()
+    assert [tuple(r) for r in back] == [(' a\nb "c", ', "2024-03-10 02:30:00.000005")]
+    assert spark.read.options(**delivery.CSV_FORMAT).csv(f"{folder}/destination_id=empty").columns == ["cell", "at"]

@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import add_years, parse_free_date, shift_hours, whole_days_between
@@ -12,7 +13,7 @@ from cohortlens.functions.text import parse_decimal, snake_case
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.grouping import first_per_group, label_counts, order_key, ordered_distinct
 from cohortlens.operators.joins import exclude_not_in
-from cohortlens.operators.ordering import global_row_number
+from cohortlens.operators.ordering import global_row_number, with_rank
 from cohortlens.operators.sessions import session_summary, sessionize
 
 
@@ -144,3 +145,20 @@ def test_connected_components_match_union_find(spark):
         spark.createDataFrame(links, "node long, key string"), "node", "key",
     )
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_ranks_of_a_large_table_are_complete_when_written(spark, scratch_dir):
+    rows = spark.range(200_000).select((F.col("id") * 7 % 1_000_003).alias("student_id"), F.repeat(F.lit("x"), 200).alias("wide"))
+    with_rank(rows, "student_id", "rank").write.parquet(f"{scratch_dir}/ranked")
+    back = spark.read.parquet(f"{scratch_dir}/ranked")
+    found = back.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()
+    assert tuple(found) == (1, 200_000, 200_000)
+    order = Window.orderBy(F.desc("student_id"))
+    assert back.withColumn("place", F.row_number().over(order)).where("place <> rank").count() == 0
+
+
+def test_a_long_chain_is_one_component(spark):
+    nodes = spark.range(300).select(F.col("id").alias("person"))
+    links = nodes.select("person", F.explode(F.array("person", F.col("person") + 1)).alias("key"))
+    out = connected_components(nodes, links, "person", "key")
+    assert out.count() == 300 and out.where("component <> 0").count() == 0

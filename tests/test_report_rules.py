@@ -137,3 +137,33 @@ def test_window_start_must_parse_and_blank_end_adds_five_years(spark):
     bad = tiny_inputs(spark, date_window=[(1, "  not a date ", "")])
     with pytest.raises(Exception, match="does not parse"):
         settings.resolve(bad)
+
+
+def test_unreadable_window_end_is_an_error(spark):
+    import pytest
+
+    from cohortlens.plans import settings
+
+    with pytest.raises(Exception, match="end does not parse"):
+        settings.resolve(tiny_inputs(spark, date_window=[(1, "1/1/2024", "31/12/2024")]))
+
+
+def test_hand_worked_cohorts_and_extracts(spark):
+    run = Run(spark, inputs=tiny_inputs(
+        spark,
+        legacy_scores=[(6, "17", "scaledScore", "\t151.0 "), (6, "17", "rawScore", "9")],
+        activities=[
+            (4, 1001, "21", "current", 3, "t", "exam", "Exam", "test", None, "completed",
+             D(2024, 1, 5), D(2024, 1, 5, 3), False, 100, 80, 80, 40, 3600, D(2024, 1, 5)),
+            (6, 1004, "17", "legacy", 3, "t", "exam", "Exam", "test", None, "completed",
+             D(2024, 3, 5), D(2024, 3, 5, 3), False, 100, 80, 80, 40, 3600, D(2024, 3, 5)),
+            (7, 1002, "21", "current", 3, "t", "exam", "Exam", "test", None, "started",
+             D(2024, 1, 5), None, False, None, None, None, None, None, D(2024, 1, 5)),
+        ],
+    ))
+    # 1001 has two access grants, 1003 is a test account and 1004 was dropped; 1002's code 0476 is no cancellation.
+    extract = sorted((r.enrollment_id, r.product_code, r.class_code, r.sequence_id) for r in run.parts.extract.collect())
+    assert extract == [(1001, "P1", None, 4), (1001, "P1", None, 4), (1002, "C1", "CL-7", None)]
+    # Scores keep the dropped enrollment and read legacy text; other score names stay out.
+    scores = sorted((r.enrollment_id, r.activity_id, r.score_name, r.score_value) for r in run.parts.scores.collect())
+    assert scores == [(1001, 4, "scaledScore", 140.0), (1001, 4, "scaledScore", 140.0), (1004, 6, "scaledScore", 151.0)]
