@@ -28,7 +28,7 @@ from cohortlens.llm.words import chunks, text_buffer
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Encoded fragments that one Python worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 _NO_MERGE = np.int64(1 << 40)
 
@@ -224,7 +224,7 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def text_runs(texts: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def text_runs(texts: pa.Array, size: int = 1_500_000) -> Iterator[tuple[int, list[bytes]]]:
     """UTF-8 texts in runs of about ``size`` bytes, each with its first row; null counts as empty."""
     for start, stop in chunks(texts, size):
         data, offsets = text_buffer(texts.slice(start, stop - start))

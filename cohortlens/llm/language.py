@@ -27,6 +27,8 @@ BINS, COLUMNS = 1 << 15, 4096
 #: Labelled texts per language that the model is fitted on, and landmarks among all of them.
 PER_LANGUAGE, LANDMARKS = 400, 160
 RIDGE = 1e-2
+#: Texts in one matrix, which bounds its memory.
+TEXTS_AT_ONCE = 512
 
 UNKNOWN = "und"
 _ANY_LETTER = regex.compile(r"\p{L}")
@@ -106,7 +108,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in chunks(batch.column(0)):
+            for start, stop in chunks(batch.column(0), rows=TEXTS_AT_ONCE):
                 bits = np.packbits(presence(batch.column(0).slice(start, stop - start), every_bin, BINS), axis=1)
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(start, stop - start), pa.array([b.tobytes() for b in bits])], names=["label", "bits"])
 
@@ -133,7 +135,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language
         model = shared.value
         languages = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            for start, stop in chunks(batch.column(text), 1 << 20):
+            for start, stop in chunks(batch.column(text), rows=TEXTS_AT_ONCE):
                 part = batch.slice(start, stop - start)
                 values = decide(model, presence(part.column(text), model.columns, COLUMNS))
                 best = values.argmax(axis=1)

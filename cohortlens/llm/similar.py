@@ -74,7 +74,7 @@ def _entries(docs: DataFrame, blocks: int, words_each: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in chunks(batch.column("text"), 4 << 20):
+            for start, stop in chunks(batch.column("text"), 2 << 20):
                 ids = batch.column("id").slice(start, stop - start).to_numpy()
                 owner, hashes = shingles(batch.column("text").slice(start, stop - start), words_each)
                 first = np.searchsorted(owner, np.arange(len(ids) + 1))

@@ -152,7 +152,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", result: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for start, stop in chunks(batch.column(text)):
+            for start, stop in chunks(batch.column(text), rows=1000):
                 part = batch.slice(start, stop - start)
                 owners, bins = terms(part.column(text))
                 rows = feature_rows(owners, bins, model.feature_of_bin, len(part), len(model.weights))

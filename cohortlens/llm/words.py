@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; temporary arrays take about twenty times as much.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 ^ 0x2)  # odd and 3 modulo 4
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -89,12 +89,13 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Cut a string array into runs of about ``size`` bytes; a longer text is a run of its own."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES, rows: int = 5000) -> Iterator[tuple[int, int]]:
+    """Cut a string array into runs of at most ``size`` bytes and ``rows`` texts; a longer text is a run of its own."""
     _, offsets = text_buffer(texts)
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
+        stop = min(stop, start + rows)
         yield start, stop
         start = stop
 
