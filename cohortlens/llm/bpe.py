@@ -236,15 +236,17 @@ def _replaced(schema: T.StructType, column: str, kind: T.DataType) -> T.StructTy
     return T.StructType([f for f in schema.fields if f.name != column] + [T.StructField(column, kind)])
 
 
-def encode(docs: DataFrame, text: str = "text", ids: str = "token_ids", vocabulary: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, text: str = "text", ids: str = "token_ids", decoded: str | None = None, vocabulary: str | None = None) -> DataFrame:
     """Replace the text column by its token ids, as the tokenizer encodes it without added tokens.
 
     Other columns stay. Null and empty texts give an empty list. The text of a special token is
-    that token's id. A column already named ``ids`` is replaced.
+    that token's id. With ``decoded``, a column of that name gets the text that the ids decode to, in
+    the same pass. Columns already named like the new ones are replaced.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-    docs = docs.drop(*({ids} - {text}))
+    docs = docs.drop(*({ids, decoded} - {text, None}))
     kept = [c for c in docs.columns if c != text]
+    names = [*kept, ids, *([decoded] if decoded else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = loaded(spec.value)
@@ -254,11 +256,13 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "token_ids", vocabula
                 raw = pairs.encode(texts)
                 ends = np.cumsum([0, *(len(r) // 4 for r in raw)])
                 values = pa.array(np.frombuffer(b"".join(raw), dtype=np.int32))
-                lists = pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), values)
-                columns = [*others.slice(start, len(texts)).columns, lists]
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept, ids])
+                new = [pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), values)]
+                if decoded:
+                    new.append(pa.array([pairs.decode(np.frombuffer(r, dtype=np.int32)) for r in raw], type=pa.string()))
+                yield pa.RecordBatch.from_arrays([*others.slice(start, len(texts)).columns, *new], names=names)
 
-    return docs.mapInArrow(run, _replaced(T.StructType([f for f in docs.schema if f.name != text]), ids, T.ArrayType(T.IntegerType())))
+    fields = [f for f in docs.schema.fields if f.name != text] + [T.StructField(ids, T.ArrayType(T.IntegerType()))]
+    return docs.mapInArrow(run, T.StructType(fields + [T.StructField(decoded, T.StringType())] * bool(decoded)))
 
 
 def decode(tokens: DataFrame, ids: str = "token_ids", text: str = "text", vocabulary: str | None = None) -> DataFrame:

@@ -52,7 +52,7 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and digest of the text decoded from them."""
     docs = _read(spark, source_dir, "documents").select("doc_id", "text")
-    return bpe.token_digests(bpe.decode(bpe.encode(docs)))
+    return bpe.token_digests(bpe.encode(docs, decoded="text"))
 
 
 def token_records(spark: SparkSession, source_dir: str) -> DataFrame:

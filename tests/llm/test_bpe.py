@@ -45,6 +45,8 @@ def test_round_trip_keeps_rows_and_columns(spark):
     out = bpe.decode(bpe.encode(docs)).collect()
     assert sorted((str(r.doc_id), r.text, len(r.token_ids)) for r in out) == [("1", "one two", 2), ("1", "one two", 2), ("2", "", 0), ("None", "", 0)]
     assert bpe.decode(bpe.encode(docs.limit(0))).count() == 0
+    at_once = bpe.encode(docs, decoded="text").collect()
+    assert sorted(map(str, at_once)) == sorted(map(str, bpe.decode(bpe.encode(docs)).collect()))
 
 
 def test_records_hold_every_document_in_order(spark, library):
