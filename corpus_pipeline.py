@@ -42,7 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether they decode to the same text."""
-    tokens = bpe.decode(bpe.encode(docs.withColumn("original", F.coalesce("text", F.lit("")))), text="decoded")
+    tokens = bpe.encode(docs.withColumn("original", F.coalesce("text", F.lit(""))), decoded="decoded")
     same = (F.col("decoded") == F.col("original")).alias("decodes_to_text")
     others = [c for c in docs.columns if c != "text"]
     return tokens.select(*others, "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), same)
