@@ -262,7 +262,8 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "token_ids", decoded:
                 yield pa.RecordBatch.from_arrays([*others.slice(start, len(texts)).columns, *new], names=names)
 
     fields = [f for f in docs.schema.fields if f.name != text] + [T.StructField(ids, T.ArrayType(T.IntegerType()))]
-    return docs.mapInArrow(run, T.StructType(fields + [T.StructField(decoded, T.StringType())] * bool(decoded)))
+    fields += [T.StructField(decoded, T.StringType())] if decoded else []
+    return docs.mapInArrow(run, T.StructType(fields))
 
 
 def decode(tokens: DataFrame, ids: str = "token_ids", text: str = "text", vocabulary: str | None = None) -> DataFrame:
