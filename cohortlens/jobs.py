@@ -12,6 +12,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, ReportConfig
 from cohortlens.plans import cohorts, delivery, extracts, report, routing, settings
@@ -118,14 +119,12 @@ def checklist_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def test_account_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per person, whether the test-account e-mail rule keeps them."""
-    r = Run(spark, source_dir)
-    return cohorts.test_account_filter(r.inputs, r.rc)
+    return cohorts.test_account_filter(Inputs(spark, source_dir), DEFAULT_CONFIG)
 
 
 def cancelled_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollments removed from the strict cohort by a cancellation transaction."""
-    r = Run(spark, source_dir)
-    return cohorts.cancelled_enrollments(r.inputs, r.rc)
+    return cohorts.cancelled_enrollments(Inputs(spark, source_dir), DEFAULT_CONFIG)
 
 
 def enrollment_cohort_strict(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -554,12 +553,15 @@ def exam_difficulty_estimates(spark: SparkSession, source_dir: str, abilities_pa
 
 
 def drop_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drop risk of every open enrollment, learned from past enrollments' statuses."""
+    """Drop risk of every open enrollment, learned from past enrollments' statuses.
+
+    Every row carries ``heldout_auc``, how well the model ranked past enrollments kept from training.
+    """
     from cohortlens.plans import models
 
     inputs = Inputs(spark, source_dir)
-    scored, _ = models.drop_risk(inputs["purchases"], inputs["activities"])
-    return scored
+    scored, evaluation = models.drop_risk(inputs["purchases"], inputs["activities"])
+    return scored.withColumn("heldout_auc", F.lit(evaluation.first()["heldout_auc"]))
 
 
 def student_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.config import ReportConfig
 from cohortlens.functions.predicates import in_codes, passes_email_rule
 from cohortlens.operators.joins import exclude_not_in
 from cohortlens.plans.settings import ResolvedConfig
@@ -29,28 +30,27 @@ def _midnight(day: dt.date):
     return F.lit(day).cast("timestamp_ntz")
 
 
-def test_account_filter(inputs: Inputs, rc: ResolvedConfig) -> DataFrame:
+def test_account_filter(inputs: Inputs, config: ReportConfig) -> DataFrame:
     """Per person, whether the e-mail rule keeps them in the cohorts."""
-    s = rc.settings
     return inputs["persons"].select(
         "person_id",
-        F.coalesce(passes_email_rule(F.col("email"), s.test_email_domains, s.drop_any_test_domain),
+        F.coalesce(passes_email_rule(F.col("email"), config.test_email_domains, config.drop_any_test_domain),
                    F.lit(False)).alias("kept"),
     )
 
 
-def cancel_transactions(inputs: Inputs, rc: ResolvedConfig) -> DataFrame:
+def cancel_transactions(inputs: Inputs, config: ReportConfig) -> DataFrame:
     """Billing transactions carrying the cancellation code, compared exactly."""
-    return inputs["purchase_transactions"].where(F.col("code") == rc.settings.cancel_code)
+    return inputs["purchase_transactions"].where(F.col("code") == config.cancel_code)
 
 
-def cancelled_enrollments(inputs: Inputs, rc: ResolvedConfig) -> DataFrame:
+def cancelled_enrollments(inputs: Inputs, config: ReportConfig) -> DataFrame:
     """Enrollments the cancellation rule removes, with their cancellation count.
 
     A cancellation with no enrollment id removes every enrollment, as the
     ``NOT IN`` rule does; those count zero unless also named directly.
     """
-    cancels = cancel_transactions(inputs, rc)
+    cancels = cancel_transactions(inputs, config)
     named = cancels.where(F.col("enrollment_id").isNotNull()).groupBy("enrollment_id").agg(
         F.count(F.lit(1)).alias("cancel_count")
     )
@@ -78,7 +78,7 @@ def enrollment_cohort(inputs: Inputs, rc: ResolvedConfig, strict: bool) -> DataF
         purchases = purchases.where(
             F.col("status").isNotNull() & ~F.col("status").isin(list(s.excluded_statuses))
         )
-        purchases = exclude_not_in(purchases, "enrollment_id", cancel_transactions(inputs, rc), "enrollment_id")
+        purchases = exclude_not_in(purchases, "enrollment_id", cancel_transactions(inputs, s), "enrollment_id")
     products = inputs["products"].where(in_codes(F.col("product_code"), rc.all_codes)).select(
         "product_id", "product_code"
     )

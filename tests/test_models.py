@@ -1,5 +1,6 @@
 """Model fits: optimality of the difficulty estimates, validity of risk scores and segments."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def test_drop_risk_scores_every_open_enrollment(spark, sf001):
     scored, evaluation = models.drop_risk(inputs["purchases"], inputs["activities"])
     open_ids = inputs["purchases"].where(F.col("status").isin("Active", "Active ")).select("enrollment_id")
     assert scored.count() == open_ids.count()
+    latest = inputs["activities"].agg(F.max("loaded_at")).first()[0]
+    created = {r.enrollment_id: r.created_on for r in inputs["purchases"].select("enrollment_id", "created_on").collect()}
+    for r in scored.select("enrollment_id", "drop_risk").collect():
+        start = created[r.enrollment_id]
+        assert (r.drop_risk is None) == (start is None or start + dt.timedelta(days=14) > latest)
     assert scored.where((F.col("drop_risk") < 0) | (F.col("drop_risk") > 1)).count() == 0
     ev = evaluation.first()
     assert 0.0 <= ev.heldout_auc <= 1.0 and ev.test_rows > 0
@@ -44,3 +50,14 @@ def test_segments_cover_every_report_student(spark, sf001):
     seg = jobs.student_segments(spark, sf001)
     assert seg.count() == jobs.student_report(spark, sf001).count()
     assert seg.where((F.col("segment") < 0) | (F.col("segment") > 3)).count() == 0
+    assert seg.where("has_score = 0 AND first_score_value IS NOT NULL").count() == 0
+
+
+def test_segments_separate_busy_from_idle_students(spark):
+    rows = [(i, 40.0 + i % 3, 9, None if i % 2 else 160.0) for i in range(20)] + [(100 + i, 0.0, None, None if i % 2 else 159.0) for i in range(20)]
+    report = spark.createDataFrame(rows, "student_id long, quiz_count double, pt_count long, first_score_value double").selectExpr(
+        "*", "first_score_value AS max_score_value", "pt_count AS videos_done", "pt_count AS perform_quizzes_done", "pt_count AS review_quizzes_done")
+    seg = models.student_segments(report, ["quiz_count"], k=2).collect()
+    busy = {r.segment for r in seg if r.student_id < 100}
+    idle = {r.segment for r in seg if r.student_id >= 100}
+    assert len(busy) == len(idle) == 1 and busy != idle
