@@ -19,10 +19,18 @@ def parse_decimal(col: Column) -> Column:
 
 
 def snake_case(name: str) -> str:
-    """A configuration label as a column name: 'Practice Test' becomes 'practice_test'."""
-    out = re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
-    if not out:
-        raise ValueError(f"label {name!r} gives an empty column name")
+    """A configuration label as a column name: 'Practice Test' becomes 'practice_test'.
+
+    Letters and digits of every script stay; a label without any becomes 'label'.
+    """
+    return re.sub(r"[\W_]+", "_", name.lower()).strip("_") or "label"
+
+
+def unused_name(name: str, used: set[str]) -> str:
+    """``name``, or if it is used already, with the first free number from 2 after it."""
+    number, out = 2, name
+    while out in used:
+        number, out = number + 1, f"{name}_{number}"
     return out
 
 

@@ -109,7 +109,3 @@ def score_extract(inputs: Inputs, rc: ResolvedConfig, cohort: DataFrame | None =
     cohort = cohort if cohort is not None else enrollment_cohort_lenient(inputs, rc)
     people = cohort.select("enrollment_id", "student_id", "enroll_start_date")
     return scored_attempts(inputs, rc).join(people, "enrollment_id").select(*SCORE_EXTRACT_COLUMNS)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -178,7 +178,7 @@ def checklist_coverage(detail: DataFrame, inputs: Inputs, rc: ResolvedConfig) ->
 
 def first_exam_attempts(scores: DataFrame, eligible: DataFrame) -> DataFrame:
     """Each eligible student's first completed scored attempt at each exam."""
-    students = eligible.select("student_id").where(F.col("student_id").isNotNull())
+    students = eligible.select("student_id").where(F.col("student_id").isNotNull()).distinct()
     rows = scores.join(students, "student_id", "left_semi")
     first = first_per_group(
         rows, ["student_id", "activity_name"],
@@ -265,11 +265,12 @@ class ReportParts:
 
     @cached_property
     def extract(self) -> DataFrame:
-        return self._cut(activity_extract(self.inputs, self.rc))
+        return activity_extract(self.inputs, self.rc)
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return self._cut(eligible_rows(self.extract, self.rc))
+        # The extract is read twice here, so it is always stored first.
+        return self._cut(eligible_rows(cut_lineage(self.extract), self.rc))
 
     @cached_property
     def detail(self) -> DataFrame:

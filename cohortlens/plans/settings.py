@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, ReportConfig
 from cohortlens.functions.dates import add_years, parse_free_date
-from cohortlens.functions.text import blank_to_null, snake_case
+from cohortlens.functions.text import blank_to_null, snake_case, unused_name
 from cohortlens.sources.tables import Inputs
 
 
+#: Report columns that a category's count column could be mistaken for.
+FIXED_COUNT_COLUMNS = ("enrollment_count", "product_count", "pt_count")
+
+
 class ConfigError(ValueError):
     """The configuration tables cannot drive a run."""
 
@@ -160,12 +164,10 @@ def resolve(inputs: Inputs, config: ReportConfig = DEFAULT_CONFIG) -> ResolvedCo
     primary = _distinct_in_order(r.b for r in code_rows if r.a == "primary")
     companion = _distinct_in_order(r.b for r in code_rows if r.a == "companion")
     categories = []
-    seen: dict[str, str] = {}
+    used = set(FIXED_COUNT_COLUMNS)
     for r in sorted((r for r in rows if r.kind == "category"), key=lambda r: r.pos):
-        name = snake_case(r.a) + "_count"
-        if name in seen:
-            raise ConfigError(f"categories {seen[name]!r} and {r.a!r} give one column {name}")
-        seen[name] = r.a
+        name = unused_name(snake_case(r.a) + "_count", used)
+        used.add(name)
         categories.append((r.a, name))
     return ResolvedConfig(
         window_start=dt.date.fromisoformat(windows[0].a),
