@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -28,6 +29,11 @@ def shift_hours(ts: Column, hours: int) -> Column:
     return ts + F.make_dt_interval(hours=F.lit(hours))
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A naive date and time as a column, whatever the time zones of Python and the session."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _micros_between(later: Column, earlier: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", earlier, later)
 

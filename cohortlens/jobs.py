@@ -54,7 +54,7 @@ class Run:
         return self._cache[name]
 
     def profile(self) -> DataFrame:
-        return self._memo("profile", lambda: report.student_profile(self.parts.eligible))
+        return self._memo("profile", lambda: report.student_profile(self.parts.enrollments))
 
     def first_completions(self) -> DataFrame:
         return self._memo("first", lambda: report.first_completions(self.parts.eligible, self.inputs))
@@ -65,15 +65,12 @@ class Run:
     def summary(self) -> DataFrame:
         return self._memo("summary", lambda: report.activity_summary(self.profile(), self.category_counts(), self.rc))
 
-    def detail_students(self) -> DataFrame:
-        return self.parts.detail.select("student_id").distinct()
-
     def milestones(self) -> DataFrame:
         return self._memo("milestones", lambda: report.milestone_scores(
-            self.parts.attempts, self.detail_students(), self.rc))
+            self.parts.attempts, self.parts.students, self.rc))
 
     def earliest(self) -> DataFrame:
-        return self._memo("earliest", lambda: report.earliest_primary_enrollment(self.parts.eligible))
+        return self._memo("earliest", lambda: report.earliest_primary_enrollment(self.parts.enrollments))
 
     def student_report(self) -> DataFrame:
         return self._memo("report", lambda: report.student_report(self.parts, self.inputs))
@@ -86,7 +83,7 @@ class Run:
             self.summary(), self.earliest(), self.route_codes()))
 
     def detail_pairs(self) -> DataFrame:
-        return self._memo("pairs", lambda: routing.detail_destinations(self.parts.eligible, self.route_codes()))
+        return self._memo("pairs", lambda: routing.detail_destinations(self.parts.enrollments, self.route_codes()))
 
     def routed_detail(self) -> DataFrame:
         return self._memo("routed_detail", lambda: routing.routed_activity_detail(
@@ -189,7 +186,7 @@ def activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def primary_code_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """All primary codes and enrollment ids per student."""
-    return report.primary_code_lists(Run(spark, source_dir).parts.eligible)
+    return report.primary_code_lists(Run(spark, source_dir).parts.enrollments)
 
 
 def activity_detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,13 +197,13 @@ def activity_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 def companion_class_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earliest completion on a companion class product per student."""
     r = Run(spark, source_dir)
-    return report.companion_class_date(r.parts.detail, r.rc)
+    return report.companion_class_date(r.parts.eligible, r.rc)
 
 
 def checklist_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct checklist items found in each student's detail."""
     r = Run(spark, source_dir)
-    return report.checklist_coverage(r.parts.detail, r.inputs, r.rc)
+    return report.checklist_coverage(r.parts.eligible, r.parts.students, r.inputs, r.rc)
 
 
 def first_exam_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,7 +214,7 @@ def first_exam_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
 def practice_test_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Different numbered practice tests with a first attempt, per detail student."""
     r = Run(spark, source_dir)
-    return report.practice_test_count(r.parts.attempts, r.detail_students(), r.rc)
+    return report.practice_test_count(r.parts.attempts, r.parts.students, r.rc)
 
 
 def milestone_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -418,8 +415,8 @@ def class_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per class code, strict-cohort students and eligible students."""
     from cohortlens.plans import quality
 
-    r = Run(spark, source_dir, materialize=True)
-    return quality.class_rosters(r.parts.extract, r.parts.eligible)
+    r = Run(spark, source_dir)
+    return quality.class_rosters(cohorts.enrollment_cohort_strict(r.inputs, r.rc), r.parts.students)
 
 
 def test_user_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -429,6 +426,21 @@ def test_user_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.test_user_scores(Run(spark, source_dir).parts.scores)
 
 
+def report_inclusion_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every enrollment in a listed product, with the rules that keep it out of the student report."""
+    from cohortlens.plans import quality
+
+    r = Run(spark, source_dir)
+    return quality.report_inclusion_audit(r.inputs, r.rc, r.parts.enrollments)
+
+
+def shared_account_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrollments that several people use at once."""
+    from cohortlens.plans import quality
+
+    return quality.shared_account_detection(Inputs(spark, source_dir))
+
+
 # Analyses
 
 def milestone_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -451,7 +463,7 @@ def retake_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     from cohortlens.plans import insights
 
     r = Run(spark, source_dir, materialize=True)
-    return insights.retake_analysis(r.parts.scores, r.parts.attempts, r.parts.eligible)
+    return insights.retake_analysis(r.parts.scores, r.parts.attempts, r.parts.students)
 
 
 def checklist_completion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -459,7 +471,7 @@ def checklist_completion_rates(spark: SparkSession, source_dir: str) -> DataFram
     from cohortlens.plans import insights
 
     r = Run(spark, source_dir)
-    return insights.checklist_completion_rates(r.parts.detail, settings.checklist_items(r.inputs))
+    return insights.checklist_completion_rates(r.parts.eligible, r.parts.students, settings.checklist_items(r.inputs))
 
 
 def weekly_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -523,7 +535,7 @@ def approx_students_per_product(spark: SparkSession, source_dir: str) -> DataFra
     """Approximate distinct students per product, exact for small ones."""
     from cohortlens.plans import insights
 
-    return insights.approx_students_per_product(Run(spark, source_dir).parts.eligible)
+    return insights.approx_students_per_product(Run(spark, source_dir).parts.enrollments)
 
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -540,6 +552,31 @@ def final_score_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.final_score_prediction(Run(spark, source_dir, materialize=True).milestones())
 
 
+def progress_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each student's category counts after every day of loads that changed them."""
+    from cohortlens.plans import progress
+
+    r = Run(spark, source_dir)
+    return progress.progress_history(r.inputs, r.rc, r.parts.enrollments)
+
+
+def enrollment_retention(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Share of each start month's students still studying, week by week after they enrolled."""
+    from cohortlens.plans import progress
+
+    r = Run(spark, source_dir)
+    return progress.enrollment_retention(r.inputs, r.rc, r.parts.enrollments, run_time)
+
+
+def activity_score_gain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score gains of students who did an activity between the two exams, beside those of the others."""
+    from cohortlens.plans import progress
+
+    r = Run(spark, source_dir)
+    milestones = cut_lineage(r.milestones())
+    return progress.activity_score_gain(r.inputs, r.rc, r.parts.enrollments, milestones, r.config)
+
+
 # Models
 
 def exam_difficulty_estimates(spark: SparkSession, source_dir: str, abilities_path: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import ReportConfig
@@ -30,6 +30,11 @@ def _midnight(day: dt.date):
     return F.lit(day).cast("timestamp_ntz")
 
 
+def in_window(col: Column, rc: ResolvedConfig) -> Column:
+    """Whether a start date lies in the enrollment window, whose end counts up to its midnight."""
+    return col.between(_midnight(rc.window_start), _midnight(rc.window_end))
+
+
 def test_account_filter(inputs: Inputs, config: ReportConfig) -> DataFrame:
     """Per person, whether the e-mail rule keeps them in the cohorts."""
     return inputs["persons"].select(
@@ -71,9 +76,7 @@ def enrollment_cohort(inputs: Inputs, rc: ResolvedConfig, strict: bool) -> DataF
     person fails the rule.
     """
     s = rc.settings
-    purchases = inputs["purchases"].where(
-        F.col("start_date").between(_midnight(rc.window_start), _midnight(rc.window_end))
-    )
+    purchases = inputs["purchases"].where(in_window(F.col("start_date"), rc))
     if strict:
         purchases = purchases.where(
             F.col("status").isNotNull() & ~F.col("status").isin(list(s.excluded_statuses))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +35,15 @@ def completed_activities(inputs: Inputs, rc: ResolvedConfig) -> DataFrame:
     return inputs["activities"].where(F.col("status") == rc.settings.completed_status)
 
 
-def activity_extract(inputs: Inputs, rc: ResolvedConfig, cohort: DataFrame | None = None) -> DataFrame:
+def activity_extract(inputs: Inputs, rc: ResolvedConfig, cohort: DataFrame | None = None,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Strict cohort rows with each completed activity; a row with none is kept once, NULL-padded.
 
     The left outer join is split in two so a hot enrollment cannot pin one task:
     an inner join, whose activity side adaptive execution may split when
     skewed, and an anti join against the distinct enrolment ids with a
-    completion, which collapse map-side before they are shuffled.
+    completion, which collapse map-side before they are shuffled. ``keep``
+    names further cohort columns to carry along.
     """
     cohort = cohort if cohort is not None else enrollment_cohort_strict(inputs, rc)
     acts = completed_activities(inputs, rc).select(
@@ -58,7 +60,7 @@ def activity_extract(inputs: Inputs, rc: ResolvedConfig, cohort: DataFrame | Non
     for f in acts.schema.fields:
         if f.name != "enrollment_id":
             padded = padded.withColumn(f.name, F.lit(None).cast(f.dataType))
-    cols = list(ACTIVITY_EXTRACT_COLUMNS)
+    cols = [*ACTIVITY_EXTRACT_COLUMNS, *keep]
     return matched.select(*cols).unionByName(padded.select(*cols))
 
 

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, ReportConfig
 from cohortlens.functions.dates import parse_free_date, whole_days_between, whole_hours_between
+from cohortlens.functions.predicates import in_codes
 from cohortlens.functions.text import blank_to_null
+from cohortlens.operators.overlaps import overlap_summary
+from cohortlens.plans.cohorts import cancelled_enrollments, in_window, test_account_filter
 from cohortlens.plans.extracts import unified_scores
+from cohortlens.plans.settings import ResolvedConfig
 from cohortlens.sources.schemas import RAW_TABLES, REQUIRED_COLUMNS
 from cohortlens.sources.tables import Inputs
 
@@ -210,12 +214,10 @@ def pre_enrollment_completions(eligible: DataFrame) -> DataFrame:
     )
 
 
-def class_rosters(extract: DataFrame, eligible: DataFrame) -> DataFrame:
+def class_rosters(cohort: DataFrame, students: DataFrame) -> DataFrame:
     """Per class code, strict-cohort students and how many of them are eligible."""
-    rows = extract.where(F.col("class_code").isNotNull())
-    eligible_ids = eligible.select("student_id").where(F.col("student_id").isNotNull()).distinct().withColumn(
-        "is_eligible", F.lit(1)
-    )
+    rows = cohort.where(F.col("class_code").isNotNull())
+    eligible_ids = students.withColumn("is_eligible", F.lit(1))
     per_student = rows.groupBy("class_code", "student_id").agg(
         F.min("class_start_date").alias("class_start_date")
     ).join(eligible_ids, "student_id", "left")
@@ -234,3 +236,44 @@ def test_user_scores(scores: DataFrame) -> DataFrame:
         F.count_distinct(F.when(flagged, F.col("activity_name"))).alias("flagged_exams"),
         F.count(F.lit(1)).alias("total_rows"),
     ).where(F.col("flagged_rows") > 0)
+
+
+def report_inclusion_audit(inputs: Inputs, rc: ResolvedConfig, enrollments: DataFrame) -> DataFrame:
+    """Every enrollment in a listed product, with all the rules that keep it out of the student report.
+
+    ``enrollments`` are those that count for the report.
+    """
+    s = rc.settings
+    products = inputs["products"].where(in_codes(F.col("product_code"), rc.all_codes)).select(
+        "product_id", "product_code")
+    persons = inputs["persons"].select("person_id", "student_id").join(
+        test_account_filter(inputs, s).distinct(), "person_id")
+    cancelled = cancelled_enrollments(inputs, s).select("enrollment_id", F.lit(True).alias("cancelled"))
+    access = inputs["course_access"].select("enrollment_id").distinct().withColumn("access", F.lit(True))
+    holders = enrollments.where((F.col("cohort_rank") == 0) & F.col("student_id").isNotNull()).select(
+        "student_id").distinct().withColumn("holder", F.lit(True))
+    rows = (inputs["purchases"].join(products, "product_id").join(persons, "person_id", "left")
+            .join(cancelled, "enrollment_id", "left").join(access, "enrollment_id", "left")
+            .join(holders, "student_id", "left"))
+    rules = {
+        "cancelled": F.col("cancelled").isNotNull(),
+        "email": ~F.coalesce("kept", F.lit(False)),
+        "no_access": F.col("access").isNull(),
+        "no_primary": ~in_codes(F.col("product_code"), rc.primary_codes) & F.col("holder").isNull(),
+        "no_student": F.col("student_id").isNull(),
+        "outside_window": ~F.coalesce(in_window(F.col("start_date"), rc), F.lit(False)),
+        "status": F.col("status").isNull() | F.col("status").isin(list(s.excluded_statuses)),
+    }
+    reasons = F.filter(F.array(*[F.when(applies, name) for name, applies in rules.items()]), lambda r: r.isNotNull())
+    return rows.select("enrollment_id", "student_id", "product_code", (F.size(reasons) == 0).alias("in_report"),
+                       reasons.alias("reasons"))
+
+
+def shared_account_detection(inputs: Inputs) -> DataFrame:
+    """Enrollments with several attempts open at the same moment, as when a class shares one login."""
+    attempts = inputs["activities"].where(
+        F.col("enrollment_id").isNotNull() & (F.col("date_completed") > F.col("date_created"))
+    ).select("enrollment_id", "activity_id", "history_db_id", "date_created", "date_completed").distinct()
+    return overlap_summary(attempts, "enrollment_id", "date_created", "date_completed").select(
+        "enrollment_id", F.col("intervals").alias("attempts"), F.col("overlapping").alias("overlapping_attempts"),
+        "peak_open", "peak_at")

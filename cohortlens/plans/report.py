@@ -22,6 +22,7 @@ from cohortlens.operators.grouping import (
 )
 from cohortlens.operators.joins import attach_blocks
 from cohortlens.operators.ordering import global_row_number
+from cohortlens.plans.cohorts import enrollment_cohort_strict
 from cohortlens.plans.extracts import ACTIVITY_EXTRACT_COLUMNS, activity_extract, score_extract
 from cohortlens.plans.settings import ResolvedConfig, category_lookup, checklist_items
 from cohortlens.session import cut_lineage
@@ -34,38 +35,36 @@ PROFILE_COLUMNS = (
 )
 
 
-def eligible_rows(extract: DataFrame, rc: ResolvedConfig) -> DataFrame:
-    """Primary product rows (rank 0) plus companion rows (rank 1) of students holding a primary row.
+def eligible_enrollments(cohort: DataFrame, rc: ResolvedConfig) -> DataFrame:
+    """Cohort rows that count for the report, with their ``cohort_rank``.
 
-    One pass over the in-scope rows: each is left-joined to the distinct
-    students holding a primary row (the skewed side stays on the left, where
-    adaptive execution can split it), and given rank 0 if its code is primary
-    and rank 1 if it is a companion code of a holder; a code on both lists
-    gives both ranks.
+    Primary product rows have rank 0; companion rows have rank 1 and count
+    only for students who also hold a primary row. A code on both lists gives
+    both ranks. Eligibility needs no activities, so it is decided here, before
+    the much larger activity table is joined.
     """
     is_primary = in_codes(F.col("product_code"), rc.primary_codes)
     is_companion = in_codes(F.col("product_code"), rc.companion_codes)
-    holders = extract.where(is_primary & F.col("student_id").isNotNull()).select("student_id").distinct().withColumn(
+    holders = cohort.where(is_primary & F.col("student_id").isNotNull()).select("student_id").distinct().withColumn(
         "__holder", F.lit(True)
     )
-    rows = extract.where(is_primary | is_companion).join(holders, "student_id", "left")
+    rows = cohort.where(is_primary | is_companion).join(holders, "student_id", "left")
     ranks = F.filter(
         F.array(F.when(is_primary, F.lit(0)),
                 F.when(is_companion & F.coalesce(F.col("__holder"), F.lit(False)), F.lit(1))),
         lambda r: r.isNotNull(),
     )
-    return rows.select(*ACTIVITY_EXTRACT_COLUMNS, F.explode(ranks).alias("cohort_rank"))
+    return rows.select(*cohort.columns, F.explode(ranks).alias("cohort_rank"))
 
 
-def student_profile(eligible: DataFrame) -> DataFrame:
+def student_profile(enrollments: DataFrame) -> DataFrame:
     """Identity, ordered enrollment lists and date range per student.
 
-    Activity rows are first reduced to one row per (student, enrollment, rank),
-    with map-side combine, so the lists are built from enrollments and a busy
-    enrollment costs nothing extra. Row order is enrollment start (NULL last),
-    then rank, then enrollment id; it travels inside a struct.
+    Repeated access grants are first reduced to one row per (student,
+    enrollment, rank). Row order is enrollment start (NULL last), then rank,
+    then enrollment id; it travels inside a struct.
     """
-    per_enrollment = eligible.where(F.col("student_id").isNotNull()).groupBy(
+    per_enrollment = enrollments.where(F.col("student_id").isNotNull()).groupBy(
         "student_id", "enrollment_id", "cohort_rank"
     ).agg(
         F.first("enroll_start_date").alias("enroll_start_date"),
@@ -129,9 +128,9 @@ def activity_summary(profile: DataFrame, counts: DataFrame, rc: ResolvedConfig)
     return joined.join(ranks, "student_id").select(*joined.columns, "report_rank")
 
 
-def primary_code_lists(eligible: DataFrame) -> DataFrame:
+def primary_code_lists(enrollments: DataFrame) -> DataFrame:
     """Sorted distinct primary codes and enrollment ids of each student."""
-    return eligible.where((F.col("cohort_rank") == 0) & F.col("student_id").isNotNull()).groupBy(
+    return enrollments.where((F.col("cohort_rank") == 0) & F.col("student_id").isNotNull()).groupBy(
         "student_id"
     ).agg(
         F.sort_array(F.collect_set("product_code")).alias("primary_codes"),
@@ -139,35 +138,39 @@ def primary_code_lists(eligible: DataFrame) -> DataFrame:
     )
 
 
-def activity_detail(eligible: DataFrame, inputs: Inputs) -> DataFrame:
+def report_students(enrollments: DataFrame) -> DataFrame:
+    """The students with a report row, who are also all the students of the activity detail."""
+    return enrollments.where(F.col("student_id").isNotNull()).select("student_id").distinct()
+
+
+def activity_detail(eligible: DataFrame, enrollments: DataFrame, inputs: Inputs) -> DataFrame:
     """Every eligible row with its category and the student's primary lists; nothing deduplicated."""
     tagged = with_category(eligible, inputs)
-    lists = primary_code_lists(eligible)
+    lists = primary_code_lists(enrollments)
     return tagged.join(lists, "student_id", "inner").select(
         *ACTIVITY_EXTRACT_COLUMNS, "category", "assignment_name", "primary_codes",
         "primary_enrollment_ids",
     )
 
 
-def companion_class_date(detail: DataFrame, rc: ResolvedConfig) -> DataFrame:
+def companion_class_date(eligible: DataFrame, rc: ResolvedConfig) -> DataFrame:
     """Earliest (or, if configured, latest) completion on a companion product per student."""
-    rows = detail.where(
-        in_codes(F.col("product_code"), rc.companion_codes)
+    rows = eligible.where(
+        F.col("student_id").isNotNull() & in_codes(F.col("product_code"), rc.companion_codes)
         & (F.col("status") == rc.settings.completed_status)
     )
     pick = F.max if rc.settings.companion_date_latest else F.min
     return rows.groupBy("student_id").agg(pick("date_completed").alias("class_date"))
 
 
-def checklist_coverage(detail: DataFrame, inputs: Inputs, rc: ResolvedConfig) -> DataFrame:
-    """Distinct items of each checklist found among a student's detail rows; zero is NULL.
+def checklist_coverage(eligible: DataFrame, students: DataFrame, inputs: Inputs, rc: ResolvedConfig) -> DataFrame:
+    """Distinct items of each checklist found among a student's activities; zero is NULL.
 
     Distinct (student, checklist, item) triples are formed first and then
     counted per checklist in one aggregation, avoiding a multi-distinct expand.
     """
     items = F.broadcast(checklist_items(inputs, rc.settings))
-    students = detail.select("student_id").distinct()
-    names = detail.select("student_id", "sequence_name").distinct()
+    names = eligible.select("student_id", "sequence_name").distinct()
     done = names.join(items, names["sequence_name"] == items["item_name"]).select(
         "student_id", "checklist", "item_name"
     ).distinct()
@@ -176,9 +179,8 @@ def checklist_coverage(detail: DataFrame, inputs: Inputs, rc: ResolvedConfig) ->
     return students.join(counts, "student_id", "left")
 
 
-def first_exam_attempts(scores: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Each eligible student's first completed scored attempt at each exam."""
-    students = eligible.select("student_id").where(F.col("student_id").isNotNull()).distinct()
+def first_exam_attempts(scores: DataFrame, students: DataFrame) -> DataFrame:
+    """Each report student's first completed scored attempt at each exam."""
     rows = scores.join(students, "student_id", "left_semi")
     first = first_per_group(
         rows, ["student_id", "activity_name"],
@@ -192,22 +194,22 @@ def first_exam_attempts(scores: DataFrame, eligible: DataFrame) -> DataFrame:
     )
 
 
-def practice_test_count(attempts: DataFrame, detail_students: DataFrame, rc: ResolvedConfig) -> DataFrame:
-    """Distinct numbered practice tests with a first attempt, per detail student; zero is NULL."""
+def practice_test_count(attempts: DataFrame, students: DataFrame, rc: ResolvedConfig) -> DataFrame:
+    """Distinct numbered practice tests with a first attempt, per report student; zero is NULL."""
     tests = attempts.where(is_practice_test(F.col("activity_name"), rc.settings.practice_test_pattern))
     counts = tests.select("student_id", "activity_name").distinct().groupBy("student_id").agg(
         F.count(F.lit(1)).alias("pt_count")
     )
-    return detail_students.join(counts, "student_id", "left")
+    return students.join(counts, "student_id", "left")
 
 
-def milestone_scores(attempts: DataFrame, detail_students: DataFrame, rc: ResolvedConfig) -> DataFrame:
-    """Seven measures of the first attempt at each milestone exam, one row per detail student."""
+def milestone_scores(attempts: DataFrame, students: DataFrame, rc: ResolvedConfig) -> DataFrame:
+    """Seven measures of the first attempt at each milestone exam, one row per report student."""
     s = rc.settings
     labels = [(exam, label) for label, exam in s.milestones]
     rows = attempts.where(F.col("activity_name").isin([exam for exam, _ in labels]))
     wide = pick_by_label(rows, "student_id", "activity_name", labels, s.score_measures)
-    return detail_students.join(wide, "student_id", "left")
+    return students.join(wide, "student_id", "left")
 
 
 def _measure_block(attempts: DataFrame, prefix: str, order, rc: ResolvedConfig) -> DataFrame:
@@ -233,9 +235,9 @@ def best_score(attempts: DataFrame, rc: ResolvedConfig) -> DataFrame:
     )
 
 
-def earliest_primary_enrollment(eligible: DataFrame) -> DataFrame:
+def earliest_primary_enrollment(enrollments: DataFrame) -> DataFrame:
     """Each student's earliest primary enrollment as one-element routing lists."""
-    rows = eligible.where(F.col("cohort_rank") == 0)
+    rows = enrollments.where(F.col("cohort_rank") == 0)
     first = first_per_group(
         rows, ["student_id"],
         [F.col("enroll_start_date").asc_nulls_last(), F.col("enrollment_id").asc_nulls_last()],
@@ -249,10 +251,10 @@ def earliest_primary_enrollment(eligible: DataFrame) -> DataFrame:
 class ReportParts:
     """The shared intermediate results of one report build, each built on first use.
 
-    The activity extract, eligible rows, the activity detail and the first
-    exam attempts feed most blocks. Each is materialised once (in the shared checkpoint folder when
-    the session names one), so every block reads the stored result instead of
-    re-deriving the cohort and extract joins.
+    The eligible enrollments feed every block, so they are always stored once;
+    they are small beside the activities. Jobs that assemble many blocks also
+    store the eligible activity rows and the first exam attempts, in the shared
+    checkpoint folder when the session names one.
     """
 
     def __init__(self, inputs: Inputs, rc: ResolvedConfig, materialize: bool = True):
@@ -267,14 +269,21 @@ class ReportParts:
     def extract(self) -> DataFrame:
         return activity_extract(self.inputs, self.rc)
 
+    @cached_property
+    def enrollments(self) -> DataFrame:
+        return cut_lineage(eligible_enrollments(enrollment_cohort_strict(self.inputs, self.rc), self.rc))
+
+    @cached_property
+    def students(self) -> DataFrame:
+        return report_students(self.enrollments)
+
     @cached_property
     def eligible(self) -> DataFrame:
-        # The extract is read twice here, so it is always stored first.
-        return self._cut(eligible_rows(cut_lineage(self.extract), self.rc))
+        return self._cut(activity_extract(self.inputs, self.rc, self.enrollments, keep=("cohort_rank",)))
 
     @cached_property
     def detail(self) -> DataFrame:
-        return self._cut(activity_detail(self.eligible, self.inputs))
+        return activity_detail(self.eligible, self.enrollments, self.inputs)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -282,7 +291,7 @@ class ReportParts:
 
     @cached_property
     def attempts(self) -> DataFrame:
-        return self._cut(first_exam_attempts(self.scores, self.eligible))
+        return self._cut(first_exam_attempts(self.scores, self.students))
 
 
 def build_parts(inputs: Inputs, rc: ResolvedConfig, materialize: bool = True) -> ReportParts:
@@ -303,18 +312,17 @@ def report_columns(rc: ResolvedConfig) -> list[str]:
 def student_report(parts: ReportParts, inputs: Inputs) -> DataFrame:
     """The one-row-per-student report: profile spine plus every block, ranked by student id descending."""
     rc = parts.rc
-    profile = student_profile(parts.eligible)
+    profile = student_profile(parts.enrollments)
     counts = activity_category_counts(first_completions(parts.eligible, inputs), rc)
-    detail_students = parts.detail.select("student_id").distinct()
     blocks = [
         counts,
-        companion_class_date(parts.detail, rc),
-        practice_test_count(parts.attempts, detail_students, rc),
-        milestone_scores(parts.attempts, detail_students, rc),
+        companion_class_date(parts.eligible, rc),
+        practice_test_count(parts.attempts, parts.students, rc),
+        milestone_scores(parts.attempts, parts.students, rc),
         first_score(parts.attempts, rc),
         best_score(parts.attempts, rc),
-        checklist_coverage(parts.detail, inputs, rc),
-        earliest_primary_enrollment(parts.eligible),
+        checklist_coverage(parts.eligible, parts.students, inputs, rc),
+        earliest_primary_enrollment(parts.enrollments),
     ]
     report = attach_blocks(profile, blocks, "student_id")
     ranks = global_row_number(profile.select("student_id"), F.col("student_id").desc(), "report_rank")

@@ -22,13 +22,13 @@ def routed_student_report(summary_students: DataFrame, earliest: DataFrame, rout
     return matched.select("destination_id", "student_id", "routing_code").distinct()
 
 
-def detail_destinations(eligible: DataFrame, routes: DataFrame) -> DataFrame:
+def detail_destinations(enrollments: DataFrame, routes: DataFrame) -> DataFrame:
     """Distinct (student_id, destination_id) pairs for the detail.
 
     Every detail row of a student carries the same primary list, so routing is
     decided once per student, not once per row.
     """
-    return route_pairs(primary_code_lists(eligible), "student_id", "primary_codes", F.broadcast(routes))
+    return route_pairs(primary_code_lists(enrollments), "student_id", "primary_codes", F.broadcast(routes))
 
 
 def routed_detail_rows(detail: DataFrame, pairs: DataFrame) -> DataFrame:

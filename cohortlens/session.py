@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,13 +43,16 @@ def output_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder, or cache it when none is set."""
+    """Store ``df`` as Parquet in the shared checkpoint folder, or cache it when none is set.
+
+    Later steps read only the columns they need from the stored table, and know its size.
+    """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        path = f"{folder.rstrip('/')}/cohortlens-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     cached = df.persist()
     cached.count()
     return cached
