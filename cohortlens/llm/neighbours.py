@@ -4,7 +4,8 @@ A learned rotation turns every vector into a binary code in which near vectors d
 Codes are split into substrings of eight bits with an index each. If two codes differ in at most r
 bits, some substring differs in at most r / 8 of them (pigeonhole), so looking up all values that
 close to the query's substrings finds every code within the radius. Their vectors are then compared
-exactly. The radius is learned too, from how far true neighbours lie apart in a sample.
+exactly. The radius is learned too, from how far true neighbours lie apart in a sample. Queries that
+lie so far from the other vectors that it holds fewer rows than asked for are compared with all vectors.
 
 Every task indexes the vectors that it reads and answers a block of queries on them; the best of all
 tasks are merged per query.
@@ -13,7 +14,7 @@ tasks are merged per query.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.storage import stored
+
 #: Vectors that rotation and radius are learned from, at most about this many.
 SAMPLE = 8000
 #: Share of a sample's true neighbours that must lie within the radius.
@@ -88,6 +91,8 @@ class SubstringIndex:
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose code differs from ``code`` in at most ``radius`` bits, ascending."""
         parts = self.codes.shape[1]
+        if radius >= 8 * parts:
+            return np.arange(len(self.codes))
         least, more = divmod(radius, parts)
         found = np.zeros(len(self.codes), dtype=bool)
         for part in range(parts):
@@ -115,11 +120,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     Returns query_id, rank (from 1), the found id under ``key``, and score, the cosine in double
     precision; ties go to the smaller id. Vectors that are null, zero or hold a component that is
     null or not finite take no part, and all others must have one length. Rows that repeat an id
-    count once, with the best score.
+    count once, with the best score. A query has fewer than ``k`` rows only if there are fewer other ids.
     """
     asks = F.coalesce(is_query, F.lit(False)).alias("asks")
     rows = vectors.where(F.col(key).isNotNull() & usable(F.col(vector))).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), asks)
-    result = "query_id long, id long, score double"
     count = rows.count()
     if not count:
         return rows.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")
@@ -128,21 +132,35 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     if not len(sample):
         sample = rows.limit(SAMPLE).toArrow()
     context = rows.sparkSession.sparkContext
-    codes = context.broadcast(learn(_matrix(sample["vector"].combine_chunks()), k))
+    codes = learn(_matrix(sample["vector"].combine_chunks()), k)
     queries = rows.where("asks")
+    near = _search(rows, queries, context.broadcast(codes), k)
+    if near is None:
+        return rows.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")
+    near = stored(near, "neighbours")
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    everywhere = context.broadcast(replace(codes, radius=codes.rotation.shape[1]))
+    far = _search(rows, queries.join(full, "id", "left_anti"), everywhere, k)
+    if far is not None:
+        near = near.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(far)
+    return near.select("query_id", "rank", F.col("id").alias(key), "score")
+
+
+def _search(rows: DataFrame, queries: DataFrame, codes, k: int) -> DataFrame | None:
+    """The best ``k`` rows within the radius of each query, or nothing if there are no queries."""
+    context = rows.sparkSession.sparkContext
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     found = []
     for block in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).dropDuplicates(["id"]).toArrow()
         if len(part):
             asked = context.broadcast((part["id"].to_numpy(), _matrix(part["vector"].combine_chunks())))
-            found.append(rows.drop("asks").mapInArrow(_searcher(codes, asked, k), result))
+            found.append(rows.drop("asks").mapInArrow(_searcher(codes, asked, k), "query_id long, id long, score double"))
     if not found:
-        return rows.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")
+        return None
     best = reduce(DataFrame.unionAll, found).groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def _searcher(codes, asked, k: int):
@@ -152,12 +170,16 @@ def _searcher(codes, asked, k: int):
         queries, wanted = asked.value
         units, goals = unit(vectors), unit(wanted)
         index, query_codes = SubstringIndex(codes.value.of(units)), codes.value.of(goals)
+        repeats = len(np.unique(ids)) < len(ids)
         out = []
         for query, goal, code in zip(queries, goals, query_codes, strict=True):
             rows = index.within(code, codes.value.radius)
             rows = rows[ids[rows] != query]
             scores = (units[rows] * goal).sum(axis=1)
-            best = np.lexsort((ids[rows], -scores))[:k]
+            best = np.lexsort((ids[rows], -scores))
+            if repeats:
+                best = best[np.sort(np.unique(ids[rows][best], return_index=True)[1])]
+            best = best[:k]
             out.append((np.full(len(best), query), ids[rows][best], scores[best]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])

@@ -68,3 +68,20 @@ def test_ties_and_unusable_vectors(spark):
     found = [(r["rank"], r.vec_id, r.score) for r in neighbours.nearest(vectors, F.col("vec_id") == 0, k=3).orderBy("rank").collect()]
     assert found[:2] == [(1, 3, 1.0), (2, 5, 1.0)]
     assert neighbours.nearest(vectors.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_isolated_queries_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 32))
+    close = np.repeat(centres, 50, axis=0) + rng.normal(size=(2000, 32)) * 0.02
+    vectors = np.r_[close, rng.normal(size=(20, 32))]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows += [(1, rows[1][1])] * 9  # an id that repeats takes one place only
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, (F.col("vec_id") >= 2000) | (F.col("vec_id") == 0)).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert sorted(found) == [0, *range(2000, 2020)] and {len(x) for x in found.values()} == {5}
+    units = neighbours.unit(vectors)
+    expected = {q: [i for i in np.argsort(-(units @ units[q])) if i != q][:5] for q in found}
+    assert np.mean([found[q] == expected[q] for q in found]) >= 0.9
