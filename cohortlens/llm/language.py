@@ -5,6 +5,11 @@ Two texts are as similar as the share of character n-grams of one to three bytes
 landmark texts give each text a short vector (the Nyström approximation of the kernel), on which one
 ridge regression per language tells that language from the rest. Scoring a batch of texts is two
 matrix products.
+
+The regressions only compare the known languages. Whether a text is in any of them is told by its
+familiarity: how common its three-byte n-grams are in texts of the language found, relative to how
+common those of that language's own texts are. Its mean depends neither on the number of languages
+nor on the length of the text.
 """
 
 from __future__ import annotations
@@ -30,6 +35,11 @@ RIDGE = 1e-2
 #: Texts in one matrix, which bounds its memory.
 TEXTS_AT_ONCE = 512
 
+#: n-grams of each labelled text that its language's usual familiarity is taken from.
+GRAMS = 2000
+#: n-grams added to each text as if they were usual ones, so that a few rare ones don't decide.
+USUAL_GRAMS = 10
+
 UNKNOWN = "und"
 _ANY_LETTER = regex.compile(r"\p{L}")
 
@@ -45,6 +55,22 @@ class LanguageModel:
     columns: np.ndarray  # for each bin its column, or COLUMNS if it has none
     landmarks: np.ndarray  # presence of each column's n-grams in each landmark, with norm 1
     weights: np.ndarray  # from kernel values to one decision value per language
+    rates: np.ndarray  # for each language and bin the share of texts that hold it; a usual text has 1 on average
+
+
+def _bins(gram: np.ndarray, n: int) -> np.ndarray:
+    return (gram * (0x9E3779B1 + 2 * n) >> 11) & (BINS - 1)
+
+
+def letter_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and bin of every three-byte n-gram around a letter, repeated ones included."""
+    data, offsets = text_buffer(texts)
+    codes = _FOLD[data]
+    whole = codes[1:-1] != 32
+    for cut in offsets[1:-1]:  # n-grams don't run from one text into the next
+        whole[max(0, cut - 2) : cut] = False
+    at = np.flatnonzero(whole)
+    return np.searchsorted(offsets, at, side="right") - 1, _bins((codes[at] * 257 + codes[at + 1]) * 257 + codes[at + 2], 3)
 
 
 def presence(texts: pa.Array, columns: np.ndarray, width: int) -> np.ndarray:
@@ -57,7 +83,7 @@ def presence(texts: pa.Array, columns: np.ndarray, width: int) -> np.ndarray:
     for n in (1, 2, 3):
         if n > 1:
             gram = gram[:-1] * 257 + codes[n - 1 :]
-        whole = base[: len(gram)] + columns[(gram * (0x9E3779B1 + 2 * n) >> 11) & (BINS - 1)]
+        whole = base[: len(gram)] + columns[_bins(gram, n)]
         for cut in offsets[1:-1]:  # n-grams don't run from one text into the next
             whole[max(0, cut - n + 1) : cut] = width
         found[whole] = True
@@ -69,8 +95,20 @@ def _normal(found: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
-def fit(found: np.ndarray, labels: list[str]) -> LanguageModel:
-    """Fit on the presence of all bins in labelled texts (one row per text)."""
+def usual_rates(found: np.ndarray, grams: list[np.ndarray], own: np.ndarray) -> np.ndarray:
+    """Share of one language's texts that hold each bin, divided by its median over the n-grams of a text.
+
+    For the median each text is compared with the others only, as an unseen text would be.
+    """
+    held = found[own].sum(axis=0)
+    others = max(1, len(own) - 1)
+    means = [(held[grams[i]] - 1).mean() / others for i in own if len(grams[i])]
+    usual = np.median(means) if means else 0
+    return (held / len(own) / usual if usual > 0 else np.ones(len(held))).astype(np.float32)
+
+
+def fit(found: np.ndarray, labels: list[str], grams: list[np.ndarray]) -> LanguageModel:
+    """Fit on the presence of all bins in labelled texts (one row per text) and on their letter n-grams."""
     languages = sorted(set(labels))
     truth = np.array([[1.0 if x == y else -1.0 for y in languages] for x in labels])
     rates = np.array([found[truth[:, i] > 0].mean(axis=0) for i in range(len(languages))])
@@ -90,7 +128,8 @@ def fit(found: np.ndarray, labels: list[str]) -> LanguageModel:
     ridge = RIDGE * np.eye(features.shape[1])
     solved = np.linalg.solve(features.T @ (features / share) + ridge, features.T @ (truth / share))
     weights = np.r_[whiten @ solved[:-1], solved[-1:]].astype(np.float32)
-    return LanguageModel(languages, columns, landmarks, weights)
+    usual = np.array([usual_rates(found, grams, np.flatnonzero(truth[:, i] > 0)) for i in range(len(languages))])
+    return LanguageModel(languages, columns, landmarks, weights, usual)
 
 
 def decide(model: LanguageModel, found: np.ndarray) -> np.ndarray:
@@ -98,36 +137,49 @@ def decide(model: LanguageModel, found: np.ndarray) -> np.ndarray:
     return (_normal(found) @ model.landmarks.T) @ model.weights[:-1] + model.weights[-1]
 
 
+def familiarity(model: LanguageModel, texts: pa.Array, language: np.ndarray) -> np.ndarray:
+    """How common each text's n-grams are in its language: about 1 in that language, near 0 in no known one."""
+    owner, bins = letter_grams(texts)
+    total = np.bincount(owner, weights=model.rates[language[owner], bins], minlength=len(texts))
+    return (total + USUAL_GRAMS) / (np.bincount(owner, minlength=len(texts)) + USUAL_GRAMS)
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit a model on about ``per_language`` labelled texts of each language.
 
-    Texts are reduced to n-gram bits on the executors; only those bits reach the driver. Rows with a
-    null text or label, or without letters, teach nothing.
+    Texts are reduced to n-gram bits and their first ``GRAMS`` letter n-grams on the executors; only
+    those reach the driver. Rows with a null text or label, or without letters, teach nothing.
     """
     every_bin = np.arange(BINS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in chunks(batch.column(0), rows=TEXTS_AT_ONCE):
-                bits = np.packbits(presence(batch.column(0).slice(start, stop - start), every_bin, BINS), axis=1)
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(start, stop - start), pa.array([b.tobytes() for b in bits])], names=["label", "bits"])
+                texts = batch.column(0).slice(start, stop - start)
+                bits = np.packbits(presence(texts, every_bin, BINS), axis=1)
+                owner, bins = letter_grams(texts)
+                ends = np.searchsorted(owner, np.arange(len(texts) + 1))
+                grams = [bins[a : min(b, a + GRAMS)].astype(np.uint16).tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(start, stop - start), pa.array([b.tobytes() for b in bits]), pa.array(grams, type=pa.binary())], names=["label", "bits", "grams"])
 
     sample = balanced_sample(labelled.where(F.col(label).isNotNull()), label, per_language, key).where(F.col(text).rlike(r"\p{L}"))
-    rows = sample.select(text, F.col(label).cast("string")).mapInArrow(run, "label string, bits binary").collect()
+    rows = sample.select(text, F.col(label).cast("string")).mapInArrow(run, "label string, bits binary, grams binary").collect()
     if not rows:
         raise ValueError("no labelled text to learn languages from")
     rows.sort(key=lambda r: (r["label"], bytes(r["bits"])))
     found = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in rows), dtype=np.uint8).reshape(len(rows), -1), axis=1)
-    return fit(found.astype(bool), [r["label"] for r in rows])
+    return fit(found.astype(bool), [r["label"] for r in rows], [np.frombuffer(r["grams"], dtype=np.uint16) for r in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred", score: str = "lang_score") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred", score: str = "lang_score", familiar: str | None = None) -> DataFrame:
     """Add the language of every whole text and a score from 0 to 1 to all rows and columns.
 
     The score is the decision value, from -1 to 1, moved to that range. A text that is null or has
-    no letter gets ``und`` and 0. Columns already named like the results are replaced.
+    no letter gets ``und`` and 0. Columns already named like the results are replaced. ``familiar``
+    names a further column for the familiarity, which is 0 for ``und``.
     """
-    docs = docs.drop(*({language, score} - {text}))
+    results = [language, score] if familiar is None else [language, score, familiar]
+    docs = docs.drop(*({*results} - {text}))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = docs.columns
 
@@ -141,10 +193,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language
                 best = values.argmax(axis=1)
                 scores = np.clip((values.max(axis=1) + 1) / 2, 0, 1).astype(np.float64)
                 bare = np.array([not _has_letter(t.as_py()) for t in part.column(text)])
+                more = [] if familiar is None else [pa.array(np.where(bare, 0.0, familiarity(model, part.column(text), best)))]
                 best[bare], scores[bare] = len(model.languages), 0
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(languages[best], type=pa.string()), pa.array(scores)], names=[*names, language, score])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(languages[best], type=pa.string()), pa.array(scores), *more], names=[*names, *results])
 
-    schema = T.StructType([*docs.schema.fields, T.StructField(language, T.StringType()), T.StructField(score, T.DoubleType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(language, T.StringType()), *(T.StructField(c, T.DoubleType()) for c in results[1:])])
     return docs.mapInArrow(run, schema)
 
 
