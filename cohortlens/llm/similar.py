@@ -240,6 +240,28 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     if percent < 75:
         raise ValueError("the entries of each document suffice for a similarity of 75 percent or more")
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    repeated = docs.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    if repeated.isEmpty():
+        found = _text_groups(docs, words_each, percent)
+    else:
+        found = _merged_by_id(docs.join(repeated, "id", "left"), words_each, percent)
+    return found.select(F.col("id").alias(key), "n_shingles", "component_id")
+
+
+def _merged_by_id(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Groups of ids of which some have several texts: texts are grouped first, then the groups of one id."""
+    number = F.when(F.col("rows").isNull(), F.col("id")).otherwise(F.xxhash64("id", "text"))
+    texts = stored(docs.select("id", number.alias("number"), "text"), "texts")
+    groups = _text_groups(texts.select(F.col("number").alias("id"), "text"), words_each, percent).withColumnRenamed("id", "number")
+    found = stored(texts.select("id", "number").distinct().join(groups, "number"), "text-groups")
+    firsts = found.groupBy("component_id").agg(F.min("id").alias("first_id"))
+    merged = component_of_edges(found.join(firsts, "component_id").select("id", "first_id"), "id", "first_id")
+    sizes = found.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    return sizes.join(merged, F.col("id") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+
+
+def _text_groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Groups of documents, of which all rows with one id have the same text."""
     summaries = stored(_summaries(docs, words_each), "entries")
     firsts = summaries.where("size > 0").groupBy("size", "digest").agg(F.min("id").alias("copy_of"))
     copies = summaries.where("size > 0").select("id", "size", "digest").join(firsts, ["size", "digest"]).where("id > copy_of").select("id", "copy_of")
@@ -248,7 +270,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     clusters = clusters.join(summaries.select(F.col("id").alias("node"), "size"), "node")
     linked = component_of_edges(_linked(clusters, docs, words_each, percent), "id", "label")
     whole = summaries.join(copies, "id", "left").withColumn("node", F.coalesce("copy_of", "id")).join(linked, "node", "left")
-    return whole.select(F.col("id").alias(key), F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
+    return whole.select("id", F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
 
 
 def representatives(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -79,3 +79,11 @@ def test_odd_rows(spark):
     assert similar.similar_groups(docs.limit(0)).count() == 0
     kept = similar.representatives(docs, similar.similar_groups(docs)).collect()
     assert sorted(r.size for r in kept) == [0, 0, 2, 3]
+
+
+def test_an_id_is_linked_by_any_of_its_texts(spark):
+    short, long = (" ".join(f"{kind}{i}" for i in range(n)) for kind, n in (("s", 44), ("l", 1604)))
+    rows = [(7, long), (7, short), (7, short), (5, short + " end"), (9, long + " end"), (8, "something else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = sorted(tuple(r) for r in similar.similar_groups(docs).collect())
+    assert out == [(5, 41, 5), (7, 1600, 5), (8, 1, 8), (9, 1601, 5)]
