@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe, decontamination, language, secrets, similar
 from cohortlens.llm.storage import stored
+from cohortlens.operators.grouping import first_per_group
 
 #: Texts less familiar than this resemble no language of the corpus. 8,400 held-out texts in four known
 #: languages had 0.55 and more, short ones too; sentences in five other languages had 0.30 and less.
@@ -25,8 +26,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    return similar.representatives(docs, similar.similar_groups(docs)).select(docs.columns)
+    """Keep the document with the smallest id of each group of similar ones, and one row of each id.
+
+    Of rows that repeat an id the first by text and then by the other columns stays. Rows with a null
+    id all stay.
+    """
+    kept = similar.representatives(docs, similar.similar_groups(docs)).select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    order = [F.col(c).asc_nulls_last() for c in ("text", *(c for c in docs.columns if c not in ("doc_id", "text")))]
+    firsts = first_per_group(kept.join(repeated, "doc_id", "left_semi"), ["doc_id"], order)
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(firsts)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,11 @@ def test_texts_in_no_known_language_are_dropped(spark, sf001):
     assert kept.where("doc_id < 0").count() == 0
     with_letters = docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id")
     assert with_letters.exceptAll(kept).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text, "b"), (1, text, "a"), (1, text, "a"), (2, text, "a"), (3, "other words", "a"), (3, "more", "b"), (None, text, "a"), (None, text, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = sorted((tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()), key=str)
+    assert kept == [(1, text, "a"), (3, "more", "b"), (None, text, "a"), (None, text, "a")]
