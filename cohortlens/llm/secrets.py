@@ -64,9 +64,9 @@ def _bin(position: Column, scope: int) -> Column:
 def link_parts(parts: DataFrame, keys: list[str], scope: int = SCOPE) -> DataFrame:
     """Drop weak candidates without an access identifier within ``scope`` characters.
 
-    Identifiers are entered in every bin of ``scope`` characters that they reach, candidates in the
-    bin where they start, so the interval join is an equality join that compares few rows. A
-    candidate that overlaps a part reported anyway is dropped too.
+    Parts reported anyway are entered in every bin of ``scope`` characters that they or their
+    surroundings reach, candidates in every bin that they reach themselves, so the interval join is an
+    equality join that compares few rows. A candidate that overlaps a part reported anyway is dropped too.
     """
     strong, weak = parts.where(F.col("kind").isin(*BASE)), parts.where(~F.col("kind").isin(*BASE))
     reach = strong.select(
@@ -74,14 +74,15 @@ def link_parts(parts: DataFrame, keys: list[str], scope: int = SCOPE) -> DataFra
         F.col("kind").alias("other_kind"),
         F.col("start").alias("other_start"),
         F.col("end").alias("other_end"),
-        F.explode(F.sequence(_bin(F.greatest(F.col("start") - 2 * scope, F.lit(0)), scope), _bin(F.col("end") + scope, scope))).alias("bin"),
+        F.explode(F.sequence(_bin(F.greatest(F.col("start") - scope, F.lit(0)), scope), _bin(F.col("end") + scope, scope))).alias("bin"),
     )
-    placed = weak.withColumn("bin", _bin(F.col("start"), scope))
+    placed = weak.withColumn("bin", F.explode(F.sequence(_bin(F.col("start"), scope), _bin(F.col("end"), scope))))
     same = [placed[k].eqNullSafe(reach[k]) for k in [*keys, "bin"]]
     near = (reach["other_kind"] == "access") & (placed["start"] <= reach["other_end"] + scope) & (placed["end"] >= reach["other_start"] - scope)
     overlaps = (placed["start"] < reach["other_end"]) & (placed["end"] > reach["other_start"])
-    linked = placed.join(reach, [*same, near], "left_semi").join(reach, [*same, overlaps], "left_anti")
-    return strong.unionByName(linked.drop("bin"))
+    met = placed.join(reach, [*same, near | overlaps]).select(*(placed[c] for c in parts.columns), near.alias("near"), overlaps.alias("overlaps"))
+    linked = met.groupBy(*parts.columns).agg(F.max("near").alias("near"), F.max("overlaps").alias("overlaps")).where("near and not overlaps")
+    return strong.unionByName(linked.select(parts.columns))
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:

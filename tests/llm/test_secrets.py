@@ -38,6 +38,13 @@ def test_weak_parts_need_an_identifier_nearby(spark):
     assert kinds == {0: ["access", "key", "endpoint"], 1: [], 2: ["access"], 3: ["key", "access"]}
 
 
+def test_long_endpoints_are_linked_from_their_end(spark):
+    access, endpoint = "AKIA" + "Q7" * 10, "https://store.example/" + "path/" * 300
+    texts = [f"{endpoint} {'word ' * 70}{access}", f"{endpoint} {'word ' * 90}{access}", f"{access} {endpoint}token=abcdefgh"]
+    kinds = {i: [s[3] for s in spans] for i, spans in spans_of(spark, texts).items()}
+    assert kinds == {0: ["endpoint", "access"], 1: ["access"], 2: ["access", "assign"]}
+
+
 def test_repeated_rows_and_extra_columns_stay(spark):
     rows = [(1, "token=abcdefgh", 5), (1, "token=abcdefgh", 5), (1, "other", 6), (None, "secret: zzzzzzz", 7), (None, None, 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").withColumn("secret_spans", F.lit(1))
