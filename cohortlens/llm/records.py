@@ -3,9 +3,11 @@
 A shard ``part-00000.rec`` holds one record per document: the payload length (unsigned 64-bit), the
 masked CRC-32 of those eight bytes, the payload, and the masked CRC-32 of the payload, all
 little-endian. The payload is the document's token ids, the end id included, as unsigned integers of
-``ID_BYTES`` bytes. ``part-00000.idx`` beside it holds three signed 64-bit integers per record:
-document id, byte offset of the record, and number of ids before it in the shard. Shards follow each
-other in ascending document id.
+2 bytes, or of 4 bytes if the vocabulary has ids over 65,535. ``part-00000.idx`` beside it holds three
+signed 64-bit integers per record: document id, byte offset of the record, and number of ids before it
+in the shard. A closing entry with the size of the file and the number of all its ids follows, so the
+width of an id is a payload's length divided by its number of ids. Shards follow each other in
+ascending document id.
 """
 
 from __future__ import annotations
@@ -24,9 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.llm.bpe import loaded, read_vocabulary, text_runs
 from cohortlens.llm.storage import shared_folder
 
-#: Width of a stored id; 2 bytes hold vocabularies of up to 65,536 tokens.
-ID_BYTES = 2
-
 _HEAD = struct.Struct("<QI")
 _TAIL = struct.Struct("<I")
 
@@ -85,6 +84,7 @@ def write_records(docs: DataFrame, folder: str, end_id: int = 0, vocabulary: str
         store.create_dir(root, recursive=True)
         name, attempt = f"{root}/part-{task.partitionId():05d}", f".{task.taskAttemptId()}.tmp"
         pairs, end = loaded(spec.value), np.int32(end_id).tobytes()
+        kind = "<u2" if max(pairs.width - 1, end_id) < 1 << 16 else "<u4"
         offset = tokens = 0
         index = []
         with store.open_output_stream(f"{name}.rec{attempt}") as file:
@@ -93,14 +93,14 @@ def write_records(docs: DataFrame, folder: str, end_id: int = 0, vocabulary: str
                 for start, texts in text_runs(batch.column("text")):
                     for doc_id, raw in zip(ids[start:], pairs.encode(texts), strict=False):
                         values = np.frombuffer(raw + end, dtype="<i4")
-                        record = frame(values.astype(f"<u{ID_BYTES}").tobytes())
+                        record = frame(values.astype(kind).tobytes())
                         file.write(record)
                         index.append((doc_id, offset, tokens))
                         offset, tokens = offset + len(record), tokens + len(values)
         with store.open_output_stream(f"{name}.idx{attempt}") as file:
-            file.write(np.array(index, dtype="<i8").tobytes())
-        for kind in ("rec", "idx"):
-            store.move(f"{name}.{kind}{attempt}", f"{name}.{kind}")
+            file.write(np.array([*index, (0, offset, tokens)], dtype="<i8").tobytes())
+        for ending in ("rec", "idx"):
+            store.move(f"{name}.{ending}{attempt}", f"{name}.{ending}")
         yield pa.RecordBatch.from_pydict({"number": [task.partitionId()], "documents": [len(index)], "tokens": [tokens]})
 
     rows = ordered.mapInArrow(run, "number long, documents long, tokens long").collect()
@@ -108,20 +108,23 @@ def write_records(docs: DataFrame, folder: str, end_id: int = 0, vocabulary: str
 
 
 def read_index(store: fs.FileSystem, name: str) -> np.ndarray:
-    """Rows of document id, byte offset and number of ids before, for the shard of that name."""
+    """Rows of document id, byte offset and number of ids before, and the closing entry, of a shard."""
     with store.open_input_stream(f"{name}.idx") as file:
         return np.frombuffer(file.read(), dtype="<i8").reshape(-1, 3)
 
 
+def _ids(payload: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(payload, dtype=f"<u{len(payload) // count}")
+
+
 def read_document(folder: str, shard: int, row: int) -> np.ndarray:
     """The ids of one document, found by the shard's index without reading the rest of the file."""
     store, root = fs.FileSystem.from_uri(folder)
     name = f"{root}/part-{shard:05d}"
+    (_, start, before), (_, stop, after) = read_index(store, name)[row : row + 2].tolist()
     with store.open_input_file(f"{name}.rec") as file:
-        file.seek(int(read_index(store, name)[row, 1]))
-        head = file.read(_HEAD.size)
-        body = file.read(_HEAD.unpack(head)[0] + _TAIL.size)
-    return np.frombuffer(unframe(head + body)[0], dtype=f"<u{ID_BYTES}")
+        file.seek(start)
+        return _ids(unframe(file.read(stop - start))[0], after - before)
 
 
 def read_records(spark: SparkSession, folder: str, shards: list[Shard]) -> DataFrame:
@@ -140,13 +143,14 @@ def read_records(spark: SparkSession, folder: str, shards: list[Shard]) -> DataF
                 name = f"{root}/part-{number:05d}"
                 index = read_index(store, name)
                 with store.open_input_file(f"{name}.rec") as file:
-                    for at in range(0, len(index), 500):
-                        part, stop = index[at : at + 500], index[at + 500, 1] if at + 500 < len(index) else file.size()
+                    for at in range(0, len(index) - 1, 500):
+                        reach = index[at : at + 501]
+                        part, counts = reach[:-1], np.diff(reach[:, 2]).tolist()
                         file.seek(int(part[0, 1]))
-                        data, place, found = file.read(int(stop - part[0, 1])), 0, []
-                        for _ in part:
+                        data, place, found = file.read(int(reach[-1, 1] - part[0, 1])), 0, []
+                        for count in counts:
                             payload, place = unframe(data, place)
-                            found.append(np.frombuffer(payload, dtype=f"<u{ID_BYTES}").astype("<u4").tobytes())
+                            found.append(_ids(payload, count).astype("<u4").tobytes())
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(part[:, 0]), pa.array(part[:, 2] + start), pa.array([len(x) // 4 for x in found], type=pa.int64()), pa.array(found, type=pa.binary())],
                             names=["doc_id", "start", "n_tokens", "token_bytes"],

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 
@@ -67,6 +68,20 @@ def test_records_hold_every_document_in_order(spark, library):
     assert records.written_and_read(docs.limit(0)).count() == 0
 
 
+def test_records_hold_ids_of_large_vocabularies(spark, scratch_dir):
+    content = json.loads(bpe.read_vocabulary())
+    content["added_tokens"].append({**content["added_tokens"][0], "id": 70_000, "content": "<|far|>"})
+    path = os.path.join(scratch_dir, "large.json")
+    with open(path, "w", encoding="utf-8") as file:
+        json.dump(content, file)
+    docs = spark.createDataFrame([(1, "<|far|>"), (2, "a<|far|>")], "doc_id long, text string")
+    rows = sorted(records.written_and_read(docs, path).collect())
+    assert [np.frombuffer(r.token_bytes, dtype="<u4")[r.n_tokens - 2] for r in rows] == [70_000, 70_000]
+    folder = records.shared_folder(spark, "records-test")
+    shard = next(s for s in records.write_records(docs, folder, end_id=80_000) if s.documents)
+    assert records.read_document(folder, shard.number, 0)[-1] == 80_000
+
+
 def test_damaged_records_are_noticed():
     record = records.frame(b"payload")
     assert records.unframe(record) == (b"payload", len(record))
