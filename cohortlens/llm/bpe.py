@@ -9,26 +9,22 @@ once, and their ids are concatenated. The result equals encoding the whole text
 
 from __future__ import annotations
 
-import hashlib
+import heapq
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cohortlens.llm.words import chunks, text_buffer
+from cohortlens.llm.fragments import FragmentTable, decode_column, encode_column
 
 #: Pre-tokenizer pattern of byte-level BPE vocabularies.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Encoded fragments that one Python worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED = 150_000
+#: Pieces of more bytes are merged one pair at a time, in time that hardly grows faster than their length.
+LONG_PIECE = 500
 
 _NO_MERGE = np.int64(1 << 40)
 
@@ -44,21 +40,23 @@ def byte_characters() -> dict[str, int]:
 
 
 class BytePairs:
-    """A byte-level BPE vocabulary with its merges, read from the text of a tokenizer's JSON file."""
+    """A byte-level BPE vocabulary with its merges, read from the text of a tokenizer's JSON file.
 
-    def __init__(self, spec: str):
+    Without ``with_specials``, the text of a special token is ordinary text.
+    """
+
+    def __init__(self, spec: str, with_specials: bool = True):
         content = json.loads(spec)
         model, byte_of = content["model"], byte_characters()
         vocabulary = model["vocab"]
         self.token_bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
-        specials = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
-        self.special_ids = {text: np.int32(i).tobytes() for text, i in specials.items()}
-        self.special = regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True))).encode()) if specials else None
+        specials = {t["content"].encode(): t["id"] for t in content.get("added_tokens", [])} if with_specials else {}
+        self.special = regex.compile(b"|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))) if specials else None
         inside = np.zeros((256, 256), dtype=bool)
         for token in self.token_bytes.values():
             for pair in zip(token, token[1:], strict=False):
                 inside[pair] = True
-        self.token_bytes |= {i: text.encode() for text, i in specials.items()}
+        self.token_bytes |= {i: text for text, i in specials.items()}
         self.cuts = ~inside & _safe_pairs()
         self.first_ids = np.zeros(256, dtype=np.int64)
         for character, b in byte_of.items():
@@ -69,7 +67,7 @@ class BytePairs:
             np.array([vocabulary[a] * self.width + vocabulary[b] for a, b in merges], dtype=np.int64),
             np.array([vocabulary[a + b] for a, b in merges], dtype=np.int64),
         )
-        self.known: dict[bytes | str, bytes] = dict(self.special_ids)
+        self.table = FragmentTable(self.learn, specials)
 
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Apply the merges within every piece at once; ids and the number of ids of each piece."""
@@ -97,8 +95,35 @@ class BytePairs:
         all_ids = np.concatenate(final_ids)[order] if final_ids else np.zeros(0, dtype=np.int64)
         return all_ids.astype(np.int32), np.bincount(owners, minlength=len(pieces))
 
-    def learn(self, fragments: list[bytes]) -> None:
-        """Encode fragments that aren't known yet."""
+    def merge_long(self, piece: bytes) -> np.ndarray:
+        """The ids of one piece, whose pairs wait in a queue ordered by rank and place."""
+        ids = self.first_ids[np.frombuffer(piece, dtype=np.uint8)]
+        ranks = self.pairs.ranks_of(ids[:-1] * self.width + ids[1:])
+        at = np.flatnonzero(ranks != _NO_MERGE)
+        queue = [(r, i, p) for r, i, p in zip(ranks[at].tolist(), at.tolist(), (ids[at] * self.width + ids[at + 1]).tolist(), strict=True)]
+        heapq.heapify(queue)
+        known, merged, width = self.pairs.rank_of, self.pairs.merged_ids, self.width
+        ids, after, before = ids.tolist(), [*range(1, len(piece)), -1], [*range(-1, len(piece) - 1)]
+        while queue:
+            rank, i, pair = heapq.heappop(queue)
+            j = after[i]
+            if j < 0 or ids[i] * width + ids[j] != pair:
+                continue  # one of the two was merged with another neighbour
+            ids[i], ids[j] = merged[rank], -width
+            after[i], k = after[j], before[i]
+            if after[i] >= 0:
+                before[after[i]] = i
+                pair = ids[i] * width + ids[after[i]]
+                if pair in known:
+                    heapq.heappush(queue, (known[pair], i, pair))
+            if k >= 0:
+                pair = ids[k] * width + ids[i]
+                if pair in known:
+                    heapq.heappush(queue, (known[pair], k, pair))
+        return np.array([i for i in ids if i >= 0], dtype=np.int32)
+
+    def learn(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all fragments in a row, and their number for each fragment."""
         pieces, pieces_of = [], []
         for fragment in fragments:
             text = fragment.decode()
@@ -109,52 +134,43 @@ class BytePairs:
                 found = [p.encode() for p in PIECE.findall(text)]
                 pieces += found
                 pieces_of.append(len(found))
-        ids, lengths = self.merge(pieces)
-        raw = ids.tobytes()
-        ends = (np.r_[0, np.cumsum(lengths)][np.cumsum(pieces_of)] * 4).tolist()
-        self.known.update(zip(fragments, [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
-
-    def fragments(self, texts: bytes, offsets: list[int]) -> list[list[bytes]]:
-        """Cut UTF-8 texts, which lie between the given offsets, at their forced boundaries."""
-        if not texts:
-            return [[] for _ in offsets[1:]]
-        data = np.frombuffer(texts, dtype=np.uint8)
+        ids, lengths = self.merge([p if len(p) <= LONG_PIECE else b"" for p in pieces])
+        long = [i for i, p in enumerate(pieces) if len(p) > LONG_PIECE]
+        if long:
+            merged = [self.merge_long(pieces[i]) for i in long]
+            ids = np.insert(ids, np.repeat(np.cumsum(lengths)[long], [len(m) for m in merged]), np.concatenate(merged))
+            lengths[long] = [len(m) for m in merged]
+        return ids, np.add.reduceat(lengths, np.cumsum([0, *pieces_of[:-1]]))
+
+    def forced_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Places where UTF-8 texts, which lie between the given offsets, can be cut."""
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[1:-1] = self.cuts[data[:-1], data[1:]]
         # A multi-byte white-space character ends in one of these pairs; no cut may follow it.
         doubtful = np.flatnonzero(cut[2:-1] & (data[1:-1] >= 0x80)) + 2
         cut[doubtful[_SPACE_LIKE[data[doubtful - 2]]]] = False
         cut[offsets] = True
-        at = np.flatnonzero(cut)
-        ends = np.searchsorted(at, offsets).tolist()
-        at = at.tolist()
-        found = [texts[a:b] for a, b in zip(at, at[1:], strict=False)]
-        return [found[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        if self.special is not None and self.special.search(data):
+            ends = offsets.tolist()
+            for start, end in zip(ends, ends[1:], strict=False):
+                for found in self.special.finditer(data, start, end):
+                    cut[found.start() : found.end()] = False
+                    cut[[found.start(), found.end()]] = True
+        return np.flatnonzero(cut)
+
+    def encode_run(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The 32-bit ids of all texts in a row, and the place in them where each text begins or ends."""
+        if not len(data):
+            return np.zeros(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int32)
+        cuts = self.forced_cuts(data, offsets)
+        ids, places = self.table.ids(data, cuts)
+        return ids, places[np.searchsorted(cuts, offsets)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian 32-bit integers."""
-        parts = self.fragments(b"".join(texts), np.cumsum([0, *map(len, texts)]).tolist())
-        if self.special is not None:
-            for i, text in enumerate(texts):
-                if self.special.search(text):
-                    parts[i] = self._around_specials(text)
-        used = set(chain.from_iterable(parts))
-        new = used.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = dict(self.special_ids)
-            new = used.difference(self.known)
-        if new:
-            self.learn(list(new))
-        ids_of = self.known.__getitem__
-        return [b"".join(map(ids_of, part)) for part in parts]
-
-    def _around_specials(self, text: bytes) -> list[bytes | str]:
-        """The fragments of a text with special tokens, which are str to tell them from fragments."""
-        out, at = [], 0
-        for found in self.special.finditer(text):
-            out += [*self.fragments(text[at : found.start()], [0, found.start() - at])[0], found[0].decode()]
-            at = found.end()
-        return out + self.fragments(text[at:], [0, len(text) - at])[0]
+        ids, places = self.encode_run(np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0, *map(len, texts)]))
+        raw, ends = ids.tobytes(), (places * 4).tolist()
+        return [raw[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of a sequence; bytes that aren't valid UTF-8 become U+FFFD, unknown ids nothing."""
@@ -168,6 +184,8 @@ class PairTable:
 
     def __init__(self, pairs: np.ndarray, merged: np.ndarray):
         self.merged = merged
+        self.merged_ids = merged.tolist()
+        self.rank_of = dict(zip(pairs.tolist(), range(len(pairs)), strict=True))
         self.keys = np.full(1 << self.BITS, -1, dtype=np.int64)
         self.ranks = np.full(1 << self.BITS, _NO_MERGE)
         left, self.tries = np.arange(len(pairs)), 0
@@ -206,36 +224,12 @@ def _safe_pairs() -> np.ndarray:
     return safe
 
 
-_LOADED: dict[str, BytePairs] = {}
-
-
-def loaded(spec: str) -> BytePairs:
-    """The vocabulary of a Python worker, built once and kept with the fragments it has encoded."""
-    key = hashlib.sha256(spec.encode()).hexdigest()
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = BytePairs(spec)
-    return _LOADED[key]
-
-
 def read_vocabulary(path: str | None = None) -> str:
     """The text of a byte-level BPE tokenizer file, by default the 50k one in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
 
 
-def text_runs(texts: pa.Array, size: int = 1_500_000) -> Iterator[tuple[int, list[bytes]]]:
-    """UTF-8 texts in runs of about ``size`` bytes, each with its first row; null counts as empty."""
-    for start, stop in chunks(texts, size):
-        data, offsets = text_buffer(texts.slice(start, stop - start))
-        raw, at = data.tobytes(), offsets.tolist()
-        yield start, [raw[a:b] for a, b in zip(at, at[1:], strict=False)]
-
-
-def _replaced(schema: T.StructType, column: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != column] + [T.StructField(column, kind)])
-
-
 def encode(docs: DataFrame, text: str = "text", ids: str = "token_ids", decoded: str | None = None, vocabulary: str | None = None) -> DataFrame:
     """Replace the text column by its token ids, as the tokenizer encodes it without added tokens.
 
@@ -244,26 +238,7 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "token_ids", decoded:
     the same pass. Columns already named like the new ones are replaced.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-    docs = docs.drop(*({ids, decoded} - {text, None}))
-    kept = [c for c in docs.columns if c != text]
-    names = [*kept, ids, *([decoded] if decoded else [])]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = loaded(spec.value)
-        for batch in batches:
-            others = batch.select(kept)
-            for start, texts in text_runs(batch.column(text)):
-                raw = pairs.encode(texts)
-                ends = np.cumsum([0, *(len(r) // 4 for r in raw)])
-                values = pa.array(np.frombuffer(b"".join(raw), dtype=np.int32))
-                new = [pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), values)]
-                if decoded:
-                    new.append(pa.array([pairs.decode(np.frombuffer(r, dtype=np.int32)) for r in raw], type=pa.string()))
-                yield pa.RecordBatch.from_arrays([*others.slice(start, len(texts)).columns, *new], names=names)
-
-    fields = [f for f in docs.schema.fields if f.name != text] + [T.StructField(ids, T.ArrayType(T.IntegerType()))]
-    fields += [T.StructField(decoded, T.StringType())] if decoded else []
-    return docs.mapInArrow(run, T.StructType(fields))
+    return encode_column(docs, BytePairs, spec, text, ids, decoded)
 
 
 def decode(tokens: DataFrame, ids: str = "token_ids", text: str = "text", vocabulary: str | None = None) -> DataFrame:
@@ -272,19 +247,7 @@ def decode(tokens: DataFrame, ids: str = "token_ids", text: str = "text", vocabu
     A column already named ``text`` is replaced.
     """
     spec = tokens.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-    tokens = tokens.drop(text)
-    names = tokens.columns
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = loaded(spec.value)
-        for batch in batches:
-            column = batch.column(ids)
-            for start in range(0, len(batch), 500):
-                part = column.slice(start, 500)
-                texts = pa.array([pairs.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else "" for row in part], type=pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, 500).columns, texts], names=[*names, text])
-
-    return tokens.mapInArrow(run, _replaced(tokens.schema, text, T.StringType()))
+    return decode_column(tokens, BytePairs, spec, ids, text)
 
 
 def token_digests(tokens: DataFrame, ids: str = "token_ids", text: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.bpe import text_runs
+from cohortlens.llm.fragments import text_runs
 from cohortlens.llm.sampling import labelled_texts
 
 #: Labelled texts of each kind that the model is fitted on; half build the dictionaries.
@@ -115,9 +115,10 @@ def score(docs: DataFrame, model: QualityModel, text: str = "text", result: str
         model = shared.value
         sizes = Sizes(model.good, model.bad)
         for batch in batches:
-            for start, texts in text_runs(batch.column(text)):
-                values = np.array([sizes.difference(t) for t in texts])
+            for start, data, offsets in text_runs(batch.column(text)):
+                raw, ends = data.tobytes(), offsets.tolist()
+                values = np.array([sizes.difference(raw[a:b]) for a, b in zip(ends, ends[1:], strict=False)])
                 chance = 1 / (1 + np.exp(-np.clip(values * model.slope + model.offset, -30, 30)))
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, len(texts)).columns, pa.array(chance)], names=[*names, result])
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, len(values)).columns, pa.array(chance)], names=[*names, result])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(result, T.DoubleType())]))

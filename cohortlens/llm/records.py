@@ -23,7 +23,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm.bpe import loaded, read_vocabulary, text_runs
+from cohortlens.llm.bpe import BytePairs, read_vocabulary
+from cohortlens.llm.fragments import loaded, text_runs
 from cohortlens.llm.storage import shared_folder
 
 _HEAD = struct.Struct("<QI")
@@ -83,20 +84,22 @@ def write_records(docs: DataFrame, folder: str, end_id: int = 0, vocabulary: str
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name, attempt = f"{root}/part-{task.partitionId():05d}", f".{task.taskAttemptId()}.tmp"
-        pairs, end = loaded(spec.value), np.int32(end_id).tobytes()
-        kind = "<u2" if max(pairs.width - 1, end_id) < 1 << 16 else "<u4"
+        pairs = loaded(BytePairs, spec.value)
+        width = 2 if max(pairs.width - 1, end_id) < 1 << 16 else 4
+        kind, end = f"<u{width}", end_id.to_bytes(width, "little")
         offset = tokens = 0
         index = []
         with store.open_output_stream(f"{name}.rec{attempt}") as file:
             for batch in batches:
                 ids = batch.column("doc_id").to_pylist()
-                for start, texts in text_runs(batch.column("text")):
-                    for doc_id, raw in zip(ids[start:], pairs.encode(texts), strict=False):
-                        values = np.frombuffer(raw + end, dtype="<i4")
-                        record = frame(values.astype(kind).tobytes())
+                for start, data, offsets in text_runs(batch.column("text")):
+                    values, ends = pairs.encode_run(data, offsets)
+                    raw, ends = values.astype(kind).tobytes(), ends.tolist()
+                    for doc_id, a, b in zip(ids[start:], ends, ends[1:], strict=False):
+                        record = frame(raw[a * width : b * width] + end)
                         file.write(record)
                         index.append((doc_id, offset, tokens))
-                        offset, tokens = offset + len(record), tokens + len(values)
+                        offset, tokens = offset + len(record), tokens + b - a + 1
         with store.open_output_stream(f"{name}.idx{attempt}") as file:
             file.write(np.array([*index, (0, offset, tokens)], dtype="<i8").tobytes())
         for ending in ("rec", "idx"):

@@ -1,6 +1,7 @@
 import json
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -33,14 +34,33 @@ def test_ids_and_decoded_text_equal_the_library(library):
     assert pairs.decode(cut) == library.decode(cut.tolist(), skip_special_tokens=False)
 
 
-def test_forgetting_fragments_changes_nothing(monkeypatch):
+def test_forgetting_fragments_changes_nothing():
     texts = [t.encode() for t in odd_texts(300)]
     whole = bpe.BytePairs(bpe.read_vocabulary()).encode(texts)
-    monkeypatch.setattr(bpe, "REMEMBERED", 20)
     pairs = bpe.BytePairs(bpe.read_vocabulary())
+    pairs.table.remembered = 20
     assert [pairs.encode([t])[0] for t in texts] == whole
 
 
+def test_long_pieces_merge_like_short_ones(library):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abcdehinorst", k=n)) for n in (501, 3000)] + ["a" * 2001, "é" * 700, "ab" * 900, "\n" * 800]
+    pairs = bpe.BytePairs(bpe.read_vocabulary())
+    for text, raw in zip(texts, pairs.encode([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(raw, dtype=np.int32).tolist() == library.encode(text, add_special_tokens=False).ids
+    start = time.process_time()
+    pairs.encode(["".join(rng.choices("abcdehinorst", k=300_000)).encode()])
+    assert time.process_time() - start < 10
+
+
+def test_special_tokens_can_be_plain_text(library):
+    library.encode_special_tokens = True
+    texts, pairs = odd_texts(500), bpe.BytePairs(bpe.read_vocabulary(), with_specials=False)
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    library.encode_special_tokens = False
+    assert [np.frombuffer(raw, dtype=np.int32).tolist() for raw in pairs.encode([t.encode() for t in texts])] == expected
+
+
 def test_round_trip_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "one two", 5), (1, "one two", 5), (None, None, 6), (2, "", 7)], "doc_id long, text string, token_ids int")
     out = bpe.decode(bpe.encode(docs)).collect()
