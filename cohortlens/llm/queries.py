@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, decontamination, language, neighbours, passages, quality, records, secrets, similar, toxicity
+from cohortlens.llm import bpe, decontamination, language, neighbours, passages, pieces, quality, records, secrets, similar, toxicity
 from cohortlens.llm.sampling import held_out
 
 #: Probability from which a text counts as good, or as toxic.
@@ -55,6 +55,12 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return bpe.token_digests(bpe.encode(docs, decoded="text"))
 
 
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and digest of the text decoded from them."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    return bpe.token_digests(pieces.encode(docs, decoded="text"), ids="piece_ids")
+
+
 def token_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place, length and checksum of each document's ids in record files written and read again."""
     found = records.written_and_read(_read(spark, source_dir, "documents"))
