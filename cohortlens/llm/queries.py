@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, decontamination, language, neighbours, passages, pieces, quality, records, secrets, similar, toxicity
+from cohortlens.llm import alignment, bpe, decontamination, language, neighbours, passages, pieces, quality, records, secrets, similar, toxicity
 from cohortlens.llm.sampling import held_out
 
 #: Probability from which a text counts as good, or as toxic.
@@ -61,6 +61,13 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     return bpe.token_digests(pieces.encode(docs, decoded="text"), ids="piece_ids")
 
 
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of byte-level and SentencePiece tokens that cover the same bytes of each document."""
+    found = alignment.token_groups(_read(spark, source_dir, "documents"))
+    digest = F.when(F.col("n_first") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.withColumn("groups_sha256", digest).drop("groups").withColumnsRenamed({"n_first": "n_a", "n_second": "n_b"})
+
+
 def token_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place, length and checksum of each document's ids in record files written and read again."""
     found = records.written_and_read(_read(spark, source_dir, "documents"))
