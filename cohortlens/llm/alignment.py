@@ -130,25 +130,35 @@ def _token_bytes(encoder: BytePairs | Pieces) -> list[bytes]:
     return found if isinstance(found, list) else [found.get(i, b"") for i in range(encoder.width)]
 
 
-def _parts(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The bytes of the values between neighbouring ends."""
-    places = pa.py_buffer((ends * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, places, pa.py_buffer(np.ascontiguousarray(values))])
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(values))
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(runs: pa.ChunkedArray | pa.Array) -> Iterator[pa.RecordBatch]:
+    for run in runs:
+        yield pa.ipc.open_stream(run.as_buffer()).read_next_batch()
 
 
 def align(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None, model: str | None = None) -> DataFrame:
-    """Encode every text with both vocabularies and align the tokens, in blocks of texts.
+    """Encode every text with both vocabularies and align the tokens, in runs of texts.
 
-    The first vocabulary encodes a space and the text, so both cover the same bytes. Returns the key, the
-    number of its block, ``n_first`` and ``n_second`` tokens, their ids as unsigned integers of 2 bytes (of 4 in
-    vocabularies with ids over 65,535), and one byte per step. The result is stored, so it is computed once.
+    The first vocabulary encodes a space and the text, so both cover the same bytes. Returns the number of the
+    block to which each run belongs, and its ``alignments``: a compressed Arrow stream of the texts' ``key``,
+    ``first_ids``, ``second_ids`` and ``steps``. The result is stored, so it is computed once.
     """
     context = docs.sparkSession.sparkContext
     first, second = context.broadcast(read_vocabulary(vocabulary)), context.broadcast(read_model(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = loaded(PlainBytePairs, first.value), loaded(Pieces, second.value)
-        kind = "<u2" if max(pairs.width, len(pieces.token_bytes)) <= 1 << 16 else "<u4"
+        kind = np.uint16 if max(pairs.width, len(pieces.token_bytes)) <= 1 << 16 else np.uint32
         block, filled = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for start, data, offsets in text_runs(batch.column(text)):
@@ -156,55 +166,38 @@ def align(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary:
                     block, filled = block + 1, 0
                 filled += len(data)
                 a, a_ends, b, b_ends, steps, step_ends = align_run(pairs, pieces, data, offsets)
-                n = len(offsets) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(key).slice(start, n),
-                        pa.array(np.full(n, block)),
-                        pa.array(np.diff(a_ends)),
-                        pa.array(np.diff(b_ends)),
-                        _parts(a.astype(kind), a_ends),
-                        _parts(b.astype(kind), b_ends),
-                        _parts(steps, step_ends),
-                    ],
-                    names=[key, "block", "n_first", "n_second", "first_ids", "second_ids", "steps"],
-                )
-
-    numbers = [T.StructField(c, T.LongType()) for c in ("block", "n_first", "n_second")]
-    binaries = [T.StructField(c, T.BinaryType()) for c in ("first_ids", "second_ids", "steps")]
-    rows = docs.select(key, text)
-    return stored(rows.mapInArrow(run, T.StructType([rows.schema[key], *numbers, *binaries])), "alignment", compression="zstd")
-
-
-def _joined(table: pa.Table | pa.RecordBatch, column: str, count: int | None = None) -> np.ndarray:
-    """All values of a binary column in a row; their width follows from their number."""
-    raw = b"".join(table.column(column).to_pylist())
-    return np.frombuffer(raw, dtype=np.uint8 if count is None else f"<u{len(raw) // count if count else 2}")
-
-
-def _block_links(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all texts of a table in a row, and the number of links of each text."""
-    totals = [int(np.sum(table.column(c).to_numpy())) for c in ("n_first", "n_second")]
-    steps = np.array([len(s) for s in table.column("steps").to_pylist()], dtype=np.int64)
-    return links(_joined(table, "first_ids", totals[0]), _joined(table, "second_ids", totals[1]), _joined(table, "steps")), steps
+                found = [batch.column(key).slice(start, len(offsets) - 1), _lists(a.astype(kind), a_ends), _lists(b.astype(kind), b_ends), _lists(steps, step_ends)]
+                packed = _packed(pa.RecordBatch.from_arrays(found, names=["key", "first_ids", "second_ids", "steps"]))
+                yield pa.RecordBatch.from_pydict({"block": [block], "alignments": [packed]})
+
+    return stored(docs.select(key, text).mapInArrow(run, "block long, alignments binary"), "alignment")
+
+
+def _values(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column in a row, and the places where the lists begin or end."""
+    lists = batch.column(column)
+    return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+
+def _links_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    steps, ends = _values(batch, "steps")
+    return links(_values(batch, "first_ids")[0], _values(batch, "second_ids")[0], steps), ends
 
 
 def block_pairs(aligned: DataFrame) -> DataFrame:
-    """The different pairs of overlapping tokens in each block, and the number of its texts that hold each."""
+    """The different pairs of overlapping tokens in each run, and the number of its texts that hold each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            borders = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
-            for start, stop in zip(borders, borders[1:], strict=False):
-                found, counts = _block_links(batch.slice(start, stop - start))
+            for block, texts in zip(batch.column("block").to_pylist(), _unpacked(batch.column("alignments")), strict=True):
+                found, ends = _links_of(texts)
                 different, place = np.unique(found, return_inverse=True)
-                texts = np.repeat(np.arange(stop - start), counts)
-                held = np.unique(place * (stop - start) + texts) // (stop - start)
-                columns = [np.full(len(different), blocks[start]), different >> 32, different & 0xFFFFFFFF, np.bincount(held, minlength=len(different))]
+                held = np.unique(place * len(texts) + np.repeat(np.arange(len(texts)), np.diff(ends))) // max(len(texts), 1)
+                columns = [np.full(len(different), block), different >> 32, different & 0xFFFFFFFF, np.bincount(held, minlength=len(different))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "first_id", "second_id", "texts"])
 
-    return aligned.select("block", "n_first", "n_second", "first_ids", "second_ids", "steps").mapInArrow(run, "block long, first_id long, second_id long, texts long")
+    found = aligned.mapInArrow(run, "block long, first_id long, second_id long, texts long")
+    return found.groupBy("block", "first_id", "second_id").agg(F.sum("texts").alias("texts"))
 
 
 def token_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None, model: str | None = None) -> DataFrame:
@@ -224,44 +217,47 @@ def token_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", vocab
     counts = counts.withColumn("best", F.col("holders") == most)
     looked_up = held.select("block", *pair).join(counts, pair)
 
-    def run(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-        found, n_links = _block_links(texts)
+    def run(runs: pa.Table, pairs: pa.Table) -> pa.Table:
         known = (pairs.column("first_id").to_numpy() << 32) | pairs.column("second_id").to_numpy()
         order = np.argsort(known)
-        place = order[np.searchsorted(known, found, sorter=order)] if len(known) else found
-        ends = np.r_[0, np.cumsum(n_links)]
-
-        def total(column: str) -> np.ndarray:
-            values = pairs.column(column).to_numpy().astype(np.int64)
-            return np.diff(np.r_[0, np.cumsum(values[place])][ends])
-
-        both = _joined(texts, "steps") == BOTH
-        n_first, n_second = (texts.column(c).to_numpy() for c in ("n_first", "n_second"))
-        counted = [n_first, n_second, np.diff(np.r_[0, np.cumsum(both)][ends]), n_links, total("best"), total("holders")]
-        return pa.table([texts.column(key), *map(pa.array, counted), group_texts(texts)], names=[f.name for f in schema])
+        known, best, holders = known[order], pairs.column("best").to_numpy()[order], pairs.column("holders").to_numpy()[order]
+        out = []
+        for texts in _unpacked(runs.column("alignments")):
+            found, ends = _links_of(texts)
+            place = np.searchsorted(known, found)
+            n_first, n_second = (np.diff(_values(texts, c)[1]) for c in ("first_ids", "second_ids"))
+            both = _values(texts, "steps")[0] == BOTH
+            counted = [n_first, n_second, _sums(both, ends), np.diff(ends), _sums(best[place], ends), _sums(holders[place], ends)]
+            columns = [texts.column("key"), *(pa.array(c, type=pa.int64()) for c in counted), group_texts(texts)]
+            out.append(pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema]))
+        return pa.Table.from_batches(out)
 
     numbers = ["n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum"]
-    schema = T.StructType([aligned.schema[key], *(T.StructField(c, T.LongType()) for c in numbers), T.StructField("groups", T.StringType())])
+    schema = T.StructType([docs.schema[key], *(T.StructField(c, T.LongType()) for c in numbers), T.StructField("groups", T.StringType())])
     return aligned.groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(run, schema)
 
 
-def group_texts(texts: pa.Table) -> pa.Array:
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of the values between neighbouring ends."""
+    return np.diff(np.r_[0, np.cumsum(values, dtype=np.int64)][ends])
+
+
+def group_texts(texts: pa.RecordBatch) -> pa.Array:
     """The groups of every text, written out: ids of both vocabularies, ``|`` between them, ``;`` between groups."""
-    n_first, n_second = (texts.column(c).to_numpy() for c in ("n_first", "n_second"))
-    a, b = _joined(texts, "first_ids", int(n_first.sum())).astype(np.int64), _joined(texts, "second_ids", int(n_second.sum())).astype(np.int64)
+    (a, a_ends), (b, b_ends), (steps, _) = (_values(texts, c) for c in ("first_ids", "second_ids", "steps"))
+    a, b = a.astype(np.int32), b.astype(np.int32)
     if not len(a):
-        return pa.array([""] * len(texts))
-    steps = _joined(texts, "steps")
+        return pa.array([""] * len(texts), type=pa.string())
     both = steps == BOTH
     last_a, last_b = both[(steps & FIRST) > 0], both[(steps & SECOND) > 0]  # whether a token is the last one of its group
     a_through, b_through = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
     group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
-    written = np.empty(len(a) + len(b), dtype=np.int64)
+    written = np.empty(len(a) + len(b), dtype=np.int32)
     written[np.arange(len(a)) + np.r_[0, b_through][group_a]] = a * 2 + last_a
     written[np.arange(len(b)) + a_through[group_b]] = (b + a.max() + 1) * 2 + last_b
     words = [f"{i}{end}" for i in range(a.max() + 1) for end in ",|"] + [f"{i}{end}" for i in range(b.max() + 1) for end in ",;"]
     _, places, raw = pa.array(words).take(pa.array(written)).buffers()
     places = np.frombuffer(places, dtype=np.int32)
-    ends = places[np.r_[0, np.cumsum(n_first + n_second)]].tolist()
+    ends = places[a_ends + b_ends].tolist()
     raw = raw.to_pybytes()
     return pa.array([raw[x : max(x, y - 1)].decode() for x, y in zip(ends, ends[1:], strict=False)])
