@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import alignment, bpe, decontamination, language, neighbours, passages, pieces, quality, records, secrets, similar, toxicity
+from cohortlens.llm import alignment, bpe, decontamination, language, neighbours, passages, phrases, pieces, quality, records, secrets, similar, toxicity
 from cohortlens.llm.sampling import held_out
 
 #: Probability from which a text counts as good, or as toxic.
@@ -74,6 +74,11 @@ def token_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
 
 
+def fixed_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return phrases.find_collocations(_read(spark, source_dir, "documents"))
+
+
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in each document: counts by kind, digest of the certain ones, and all spans."""
     docs = secrets.find_secrets(_read(spark, source_dir, "documents").select("doc_id", "text"))
