@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlens.functions.text import strip_space
+
 
 def parse_free_date(col: Column, formats: Sequence[str]) -> Column:
     """Parse free-form date text with the first matching format; NULL when none matches.
 
     Surrounding white space is ignored; a blank value is NULL.
     """
-    text = F.nullif(F.trim(col), F.lit(""))
+    text = F.nullif(strip_space(col), F.lit(""))
     attempts = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
     return F.to_date(F.coalesce(*attempts))
 

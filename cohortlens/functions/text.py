@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+def strip_space(col: Column) -> Column:
+    """Text without the white space around it, tabs, line breaks and Unicode spaces included."""
+    return F.regexp_replace(col, r"(?U)\A\s+|\s+\z", "")
+
+
 def parse_decimal(col: Column) -> Column:
     """Decimal text as a double, white space ignored; blank or other text gives NULL."""
     text = F.regexp_replace(col, r"^\s+|\s+$", "")

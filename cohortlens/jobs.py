@@ -404,6 +404,20 @@ def unmapped_activity_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unmapped_activity_names(r.parts.eligible, r.inputs)
 
 
+def activity_name_suggestions(spark: SparkSession, source_dir: str, max_distance: int = 2) -> DataFrame:
+    """For each activity name without a category, the lookup names it was probably meant to be."""
+    from cohortlens.plans import quality
+
+    return quality.activity_name_suggestions(unmapped_activity_names(spark, source_dir), Inputs(spark, source_dir), max_distance)
+
+
+def load_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which unusually few or many activity rows reached the warehouse."""
+    from cohortlens.plans import quality
+
+    return quality.load_anomalies(Inputs(spark, source_dir)["activities"])
+
+
 def pre_enrollment_completions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completions dated before their enrollment, per student."""
     from cohortlens.plans import quality
@@ -577,6 +591,31 @@ def activity_score_gain(spark: SparkSession, source_dir: str) -> DataFrame:
     return progress.activity_score_gain(r.inputs, r.rc, r.parts.enrollments, milestones, r.config)
 
 
+def matched_activity_gain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score gains of students who did an activity, beside those of similar students who didn't."""
+    from cohortlens.plans import matching, progress
+
+    r = Run(spark, source_dir)
+    pairs = cut_lineage(progress.exam_pairs(r.milestones()))
+    return matching.matched_activity_gain(pairs, progress.done_between_exams(r.inputs, r.rc, r.parts.enrollments, pairs, r.config))
+
+
+def score_as_of_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every activity with the exam score its student had last reached when starting it."""
+    from cohortlens.plans import progress
+
+    parts = Run(spark, source_dir).parts
+    return progress.score_as_of_activity(parts.eligible, parts.scores)
+
+
+def time_to_first_practice_test(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Share of students still without a practice test, week by week after they enrolled."""
+    from cohortlens.plans import progress
+
+    r = Run(spark, source_dir)
+    return progress.time_to_first_practice_test(r.inputs, r.rc, r.parts.enrollments, r.profile(), run_time)
+
+
 # Models
 
 def exam_difficulty_estimates(spark: SparkSession, source_dir: str, abilities_path: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from cohortlens.config import DEFAULT_CONFIG, ReportConfig
 from cohortlens.functions.dates import parse_free_date, whole_days_between, whole_hours_between
 from cohortlens.functions.predicates import in_codes
 from cohortlens.functions.text import blank_to_null
+from cohortlens.operators.edits import close_texts
 from cohortlens.operators.overlaps import overlap_summary
 from cohortlens.plans.cohorts import cancelled_enrollments, in_window, test_account_filter
 from cohortlens.plans.extracts import unified_scores
@@ -202,6 +203,44 @@ def unmapped_activity_names(eligible: DataFrame, inputs: Inputs) -> DataFrame:
     )
 
 
+def activity_name_suggestions(names: DataFrame, inputs: Inputs, max_distance: int = 2) -> DataFrame:
+    """The lookup names that each activity name was probably meant to be.
+
+    Suggested are the categorised lookup names with the fewest typing errors between them and the name, up to
+    ``max_distance``; case and surrounding white space don't count. Names without any get an empty list.
+    """
+    known = inputs["assignment_lookup"].where(blank_to_null(F.col("category")).isNotNull()).select("assignment_name").distinct()
+    meant = close_texts(names.select("sequence_name"), known, "sequence_name", "assignment_name", max_distance)
+    closest = meant.groupBy("sequence_name", "distance").agg(F.array_sort(F.collect_list("assignment_name")).alias("names")).groupBy(
+        "sequence_name").agg(F.min(F.struct("distance", "names")).alias("best"))
+    return names.select("sequence_name").join(closest, "sequence_name", "left").select(
+        "sequence_name", "best.distance", F.coalesce("best.names", F.array().cast("array<string>")).alias("suggestions"))
+
+
+def load_anomalies(activities: DataFrame, weeks: int = 8, factor: float = 8) -> DataFrame:
+    """Days on which far fewer or more activity rows were loaded than on the same weekday before.
+
+    Expected is the median of the last ``weeks`` such days, and a day stands out by more than ``factor`` times
+    their median deviation, so single odd days in the past don't blur the picture.
+    """
+    counts = activities.where(F.col("loaded_at").isNotNull()).groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    # From here on there is one row per day.
+    days = counts.agg(F.min("load_date").alias("a"), F.max("load_date").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("load_date")).join(counts, "load_date", "left").na.fill(0)
+    before = Window.partitionBy(F.weekday("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    usual = days.withColumn("earlier", F.collect_list("rows").over(before)).where(F.size("earlier") >= weeks)
+    usual = usual.withColumn("expected", _median(F.col("earlier"))).withColumn(
+        "deviation", F.greatest(_median(F.transform("earlier", lambda n: F.abs(n - F.col("expected")))), F.lit(1.0)))
+    return usual.where(F.abs(F.col("rows") - F.col("expected")) > factor * F.col("deviation")).select(
+        "load_date", "rows", "expected", "deviation", F.when(F.col("rows") < F.col("expected"), "low").otherwise("high").alias("kind"))
+
+
+def _median(values: F.Column) -> F.Column:
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, ((n - 1) / 2).cast("int")) + F.get(ordered, (n / 2).cast("int"))) / F.lit(2.0)
+
+
 def pre_enrollment_completions(eligible: DataFrame) -> DataFrame:
     """Per student, completions dated before their own enrollment started."""
     early = eligible.where(
