@@ -27,16 +27,14 @@ from pyspark.sql import types as T
 from cohortlens.llm.sampling import balanced_sample
 from cohortlens.llm.words import chunks, text_buffer
 
-#: n-grams are hashed to this many bins, of which the most telling ones become columns.
-BINS, COLUMNS = 1 << 15, 4096
+#: n-grams are hashed to this many bins.
+BINS = 1 << 15
 #: Labelled texts per language that the model is fitted on, and landmarks among all of them.
 PER_LANGUAGE, LANDMARKS = 400, 160
 RIDGE = 1e-2
 #: Texts in one matrix, which bounds its memory.
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE = 256
 
-#: n-grams of each labelled text that its language's usual familiarity is taken from.
-GRAMS = 2000
 #: n-grams added to each text as if they were usual ones, so that a few rare ones don't decide.
 USUAL_GRAMS = 10
 
@@ -52,8 +50,7 @@ _FOLD[65:91] = np.arange(97, 123)
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    columns: np.ndarray  # for each bin its column, or COLUMNS if it has none
-    landmarks: np.ndarray  # presence of each column's n-grams in each landmark, with norm 1
+    landmarks: np.ndarray  # presence of each bin's n-grams in each landmark, with norm 1
     weights: np.ndarray  # from kernel values to one decision value per language
     rates: np.ndarray  # for each language and bin the share of texts that hold it; a usual text has 1 on average
 
@@ -73,21 +70,21 @@ def letter_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(offsets, at, side="right") - 1, _bins((codes[at] * 257 + codes[at + 1]) * 257 + codes[at + 2], 3)
 
 
-def presence(texts: pa.Array, columns: np.ndarray, width: int) -> np.ndarray:
-    """Which columns' n-grams each whole text holds."""
+def presence(texts: pa.Array) -> np.ndarray:
+    """Which bins' n-grams each whole text holds."""
     data, offsets = text_buffer(texts)
-    found = np.zeros(len(texts) * (width + 1), dtype=np.bool_)
+    found = np.zeros(len(texts) * BINS + 1, dtype=np.bool_)
     codes = _FOLD[data]
-    base = np.repeat(np.arange(len(texts)) * (width + 1), np.diff(offsets))
+    base = np.repeat(np.arange(len(texts)) * BINS, np.diff(offsets))
     gram = codes
     for n in (1, 2, 3):
         if n > 1:
             gram = gram[:-1] * 257 + codes[n - 1 :]
-        whole = base[: len(gram)] + columns[_bins(gram, n)]
+        whole = base[: len(gram)] + _bins(gram, n)
         for cut in offsets[1:-1]:  # n-grams don't run from one text into the next
-            whole[max(0, cut - n + 1) : cut] = width
+            whole[max(0, cut - n + 1) : cut] = len(found) - 1
         found[whole] = True
-    return found.reshape(len(texts), width + 1)[:, :width]
+    return found[:-1].reshape(len(texts), BINS)
 
 
 def _normal(found: np.ndarray) -> np.ndarray:
@@ -95,29 +92,23 @@ def _normal(found: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
-def usual_rates(found: np.ndarray, grams: list[np.ndarray], own: np.ndarray) -> np.ndarray:
+def usual_rates(found: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray) -> np.ndarray:
     """Share of one language's texts that hold each bin, divided by its median over the n-grams of a text.
 
     For the median each text is compared with the others only, as an unseen text would be.
     """
     held = found[own].sum(axis=0)
     others = max(1, len(own) - 1)
-    means = [(held[grams[i]] - 1).mean() / others for i in own if len(grams[i])]
+    means = [np.average(held[grams[i][0]] - 1, weights=grams[i][1]) / others for i in own if len(grams[i][0])]
     usual = np.median(means) if means else 0
     return (held / len(own) / usual if usual > 0 else np.ones(len(held))).astype(np.float32)
 
 
-def fit(found: np.ndarray, labels: list[str], grams: list[np.ndarray]) -> LanguageModel:
-    """Fit on the presence of all bins in labelled texts (one row per text) and on their letter n-grams."""
+def fit(found: np.ndarray, labels: list[str], grams: list[tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
+    """Fit on the presence of all bins in labelled texts (one row per text) and on the bins and counts of their letter n-grams."""
     languages = sorted(set(labels))
     truth = np.array([[1.0 if x == y else -1.0 for y in languages] for x in labels])
-    rates = np.array([found[truth[:, i] > 0].mean(axis=0) for i in range(len(languages))])
-    chosen = np.sort(np.argsort(-rates.std(axis=0), kind="stable")[:COLUMNS])
-    columns = np.full(found.shape[1], COLUMNS, dtype=np.int64)
-    columns[chosen] = np.arange(len(chosen))
-    rows = np.zeros((len(found), COLUMNS), dtype=np.float32)
-    rows[:, : len(chosen)] = found[:, chosen]
-    rows = _normal(rows)
+    rows = _normal(found)
     places = np.argsort([labels[:i].count(x) for i, x in enumerate(labels)], kind="stable")  # languages in turn
     landmarks = rows[np.sort(places[:LANDMARKS])]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
@@ -129,7 +120,7 @@ def fit(found: np.ndarray, labels: list[str], grams: list[np.ndarray]) -> Langua
     solved = np.linalg.solve(features.T @ (features / share) + ridge, features.T @ (truth / share))
     weights = np.r_[whiten @ solved[:-1], solved[-1:]].astype(np.float32)
     usual = np.array([usual_rates(found, grams, np.flatnonzero(truth[:, i] > 0)) for i in range(len(languages))])
-    return LanguageModel(languages, columns, landmarks, weights, usual)
+    return LanguageModel(languages, landmarks, weights, usual)
 
 
 def decide(model: LanguageModel, found: np.ndarray) -> np.ndarray:
@@ -147,28 +138,29 @@ def familiarity(model: LanguageModel, texts: pa.Array, language: np.ndarray) ->
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit a model on about ``per_language`` labelled texts of each language.
 
-    Texts are reduced to n-gram bits and their first ``GRAMS`` letter n-grams on the executors; only
-    those reach the driver. Rows with a null text or label, or without letters, teach nothing.
+    Texts are reduced on the executors to the bins of their n-grams and the number of letter n-grams in
+    each; only those reach the driver. Rows with a null text or label, or without letters, teach nothing.
     """
-    every_bin = np.arange(BINS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in chunks(batch.column(0), rows=TEXTS_AT_ONCE):
                 texts = batch.column(0).slice(start, stop - start)
-                bits = np.packbits(presence(texts, every_bin, BINS), axis=1)
+                bits = np.packbits(presence(texts), axis=1)
                 owner, bins = letter_grams(texts)
-                ends = np.searchsorted(owner, np.arange(len(texts) + 1))
-                grams = [bins[a : min(b, a + GRAMS)].astype(np.uint16).tobytes() for a, b in zip(ends, ends[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(start, stop - start), pa.array([b.tobytes() for b in bits]), pa.array(grams, type=pa.binary())], names=["label", "bits", "grams"])
+                different, counts = np.unique(owner * BINS + bins, return_counts=True)
+                ends = np.searchsorted(different, np.arange(len(texts) + 1) * BINS)
+                lists = [pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(v.astype(np.int32))) for v in (different % BINS, counts)]
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(start, stop - start), pa.array([b.tobytes() for b in bits]), *lists], names=["label", "bits", "grams", "counts"])
 
     sample = balanced_sample(labelled.where(F.col(label).isNotNull()), label, per_language, key).where(F.col(text).rlike(r"\p{L}"))
-    rows = sample.select(text, F.col(label).cast("string")).mapInArrow(run, "label string, bits binary, grams binary").collect()
-    if not rows:
+    rows = sample.select(text, F.col(label).cast("string")).mapInArrow(run, "label string, bits binary, grams array<int>, counts array<int>").toArrow()
+    if not len(rows):
         raise ValueError("no labelled text to learn languages from")
-    rows.sort(key=lambda r: (r["label"], bytes(r["bits"])))
-    found = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in rows), dtype=np.uint8).reshape(len(rows), -1), axis=1)
-    return fit(found.astype(bool), [r["label"] for r in rows], [np.frombuffer(r["grams"], dtype=np.uint16) for r in rows])
+    rows = rows.sort_by([("label", "ascending"), ("bits", "ascending")])
+    found = np.unpackbits(np.frombuffer(b"".join(rows.column("bits").to_pylist()), dtype=np.uint8).reshape(len(rows), -1), axis=1)
+    grams = [tuple(x.values.to_numpy() for x in pair) for pair in zip(rows.column("grams"), rows.column("counts"), strict=True)]
+    return fit(found.astype(bool), rows.column("label").to_pylist(), grams)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred", score: str = "lang_score", familiar: str | None = None) -> DataFrame:
@@ -189,7 +181,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language
         for batch in batches:
             for start, stop in chunks(batch.column(text), rows=TEXTS_AT_ONCE):
                 part = batch.slice(start, stop - start)
-                values = decide(model, presence(part.column(text), model.columns, COLUMNS))
+                values = decide(model, presence(part.column(text)))
                 best = values.argmax(axis=1)
                 scores = np.clip((values.max(axis=1) + 1) / 2, 0, 1).astype(np.float64)
                 bare = np.array([not _has_letter(t.as_py()) for t in part.column(text)])

@@ -23,8 +23,9 @@ def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document, learned from the languages given for three quarters of them."""
-    docs = _read(spark, source_dir, "documents")
-    kept = held_out(4, 2)
+    docs, kept = _read(spark, source_dir, "documents"), held_out(4, 2)
+    if docs.isEmpty():
+        return docs.select("doc_id", kept.alias("held_out"), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
     model = language.train(docs.where(~kept))
     return language.identify(docs.select("doc_id", "text"), model, score="score").select("doc_id", kept.alias("held_out"), "lang_pred", "score")
 
@@ -97,13 +98,15 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of each document that repeat 50 or more words of a document with a smaller id."""
     found = passages.remove_repeats(_read(spark, source_dir, "documents").select("doc_id", "text"))
     spaces = r"[\x20\x09-\x0D]+"
-    unchanged = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), spaces, " "), "^ | $", "")
+    unchanged = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), spaces, " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("kept_text", unchanged), 256).alias("kept_sha256"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learned from three quarters of the labels."""
     docs, labels, kept = _read(spark, source_dir, "documents"), _read(spark, source_dir, "labels"), held_out(4, 2)
+    if docs.isEmpty():
+        return docs.select("doc_id", kept.alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     model = quality.train(docs, labels.where(~kept))
     scored = quality.score(docs.select("doc_id", "text"), model, result="score")
     return scored.select("doc_id", kept.alias("held_out"), "score", (F.col("score") >= DECISION).cast("int").alias("predicted"))
@@ -117,6 +120,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each document is toxic, learned from two thirds of the labels."""
     docs, labels, kept = _read(spark, source_dir, "documents"), _read(spark, source_dir, "labels"), held_out(3, 1)
+    if docs.isEmpty():
+        return docs.select("doc_id", kept.alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     model = toxicity.train(docs, labels.where(~kept))
     scored = toxicity.score(docs.select("doc_id", "text"), model, result="score")
     return scored.select("doc_id", kept.alias("held_out"), "score", (F.col("score") >= DECISION).cast("int").alias("predicted"))

@@ -29,6 +29,9 @@ FACTORS, STEPS, RATE = 6, 300, 0.05
 L2_WEIGHT, L2_FACTOR = 2e-4, 2e-2
 #: A term must be this much more (or less) frequent in toxic texts: likelihood ratio, one in 600.
 EVIDENCE = 10.0
+#: Of this many most frequent terms every pair is tested too. Its terms become features if meeting both tells more
+#: than each alone, by this many standard deviations. Copied texts give chance pairs values up to about 15.
+PAIRED, PAIR_EVIDENCE = 3000, 20.0
 
 _ALPHANUMERIC = byte_table("alphanumeric")
 
@@ -60,7 +63,7 @@ def margins(rows: np.ndarray, offset: float, weights: np.ndarray, factors: np.nd
 
 
 def choose_features(owners: np.ndarray, bins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Bins whose share of toxic texts differs most surely from that of clean ones."""
+    """Bins whose share of toxic texts differs most surely from that of clean ones, alone or in pairs."""
     pairs = np.unique(owners * BINS + bins)
     owners, bins = pairs // BINS, pairs % BINS
     seen = [np.bincount(bins[toxic[owners] == kind], minlength=BINS) for kind in (1, 0)]
@@ -71,7 +74,22 @@ def choose_features(owners: np.ndarray, bins: np.ndarray, toxic: np.ndarray) ->
         for count, expected in ((k, n * rate), (n - k, n * (1 - rate))):
             gain += 2 * count * np.log(np.maximum(count, 1e-9) / np.maximum(expected, 1e-9))
     best = np.argsort(-gain, kind="stable")[:FEATURES]
-    return np.sort(best[gain[best] >= EVIDENCE])
+    return np.union1d(best[gain[best] >= EVIDENCE], choose_partners(owners, bins, toxic))
+
+
+def choose_partners(owners: np.ndarray, bins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Frequent bins that tell toxic texts from clean ones together with another bin."""
+    held = np.bincount(bins, minlength=BINS) / len(toxic)
+    common = np.argsort(-held * (held < 1), kind="stable")[:PAIRED]
+    common = common[held[common] * len(toxic) >= 20]
+    feature_of_bin = np.full(BINS, -1, dtype=np.int32)
+    feature_of_bin[common] = np.arange(len(common))
+    rows = feature_rows(owners, bins, feature_of_bin, len(toxic), len(common))
+    rows = (rows - rows.mean(axis=0)) / np.maximum(rows.std(axis=0), 1e-6)
+    sides = ((toxic - toxic.mean()) / toxic.std()).astype(np.float32)
+    together = rows.T @ (sides[:, None] * rows) / np.sqrt(len(toxic))
+    np.fill_diagonal(together, 0)
+    return common[np.abs(together).max(axis=1, initial=0) >= PAIR_EVIDENCE]
 
 
 def fit(owners: np.ndarray, bins: np.ndarray, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:

@@ -1,8 +1,10 @@
 """Classifiers by held-out accuracy, searches against brute force, on the test tables and odd rows."""
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,30 @@ def test_classes_of_unseen_documents(spark, tables, job, label, least):
     assert np.mean([r.predicted == r[label] for r in rows]) >= least > max(np.mean(truth), 1 - np.mean(truth))
 
 
+def test_no_documents_give_no_rows(spark, scratch_dir, tables):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (queries.document_languages, queries.document_quality, queries.document_toxicity):
+        found = job(spark, scratch_dir)
+        assert found.count() == 0 and found.dtypes == job(spark, tables).dtypes
+
+
+def test_toxicity_of_a_pair_of_neutral_words():
+    # Made-up texts that are labelled toxic if they hold both of two words or neither.
+    rng, words = random.Random(5), [f"w{i}" for i in range(2000)]
+
+    def made_up(count):
+        held = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(count)]
+        texts = [" ".join(rng.choices(words, k=30) + ["zorp"] * a + ["group"] * b) for a, b in held]
+        return toxicity.terms(pa.array(texts)), np.array([int(a == b) for a, b in held])
+
+    (owners, bins), toxic = made_up(2000)
+    model = toxicity.fit(owners, bins, toxic, 0.5)
+    (owners, bins), toxic = made_up(500)
+    rows = toxicity.feature_rows(owners, bins, model.feature_of_bin, len(toxic), len(model.weights))
+    assert np.mean((toxicity.margins(rows, model.offset, model.weights, model.factors) > 0) == toxic) >= 0.97
+
+
 def test_odd_texts_get_a_defined_result(spark, tables):
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
     odd = spark.createDataFrame([(1, None, 1), (1, "", 2), (None, "... 12 ½", 3), (2, "the and of that " * 30_000, 4)], "doc_id long, text string, lang_score int")
