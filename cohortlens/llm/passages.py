@@ -160,7 +160,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     suspects = single.join(shared, "anchor").groupBy(*keys).agg(F.collect_set("anchor").alias("anchors")).join(copies, keys, "left_anti")
     found = _windows(texts.select(*keys, text).join(suspects, keys), text, window)
     earliest = found.groupBy("window").agg(F.min("passage_key").alias("first_key"), F.max("passage_key").alias("last_key")).where("first_key < last_key")
-    repeats = found.join(earliest.select("window", "first_key"), "window").where("passage_key > first_key").groupBy(*keys).agg(F.collect_set("place").alias("places"))
+    earliest = stored(earliest.select("window", "first_key"), "windows")  # so that Spark can split a frequent window in the join
+    repeats = found.join(earliest, "window").where("passage_key > first_key").groupBy(*keys).agg(F.collect_set("place").alias("places"))
     whole = copies.select(*keys, F.array().cast("array<int>").alias("passage_places"), F.lit(True).alias("passage_copied"))
     cuts = repeats.select(*keys, F.col("places").alias("passage_places"), F.lit(False).alias("passage_copied")).unionByName(whole)
     marked = texts.join(cuts, keys, "left").withColumn("passage_copied", F.coalesce("passage_copied", F.lit(False)))
