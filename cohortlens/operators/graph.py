@@ -11,13 +11,13 @@ from cohortlens.session import cut_lineage
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every node's larger neighbours to the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    centre = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    centre = cut_lineage(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
     return both.where("b > a").join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them; ``a`` exceeds ``b``."""
-    centre = edges.groupBy("a").agg(F.min("b").alias("m"))
+    centre = cut_lineage(edges.groupBy("a").agg(F.min("b").alias("m")))
     others = edges.join(centre, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return others.unionByName(centre.withColumnRenamed("m", "b")).distinct()
 
@@ -27,8 +27,8 @@ def component_of_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
 
     The component is its smallest node. Large-star and small-star steps alternate until nothing
     changes, so chains of any length settle in a number of rounds that grows with the logarithm of
-    the number of nodes. Edges are written to the checkpoint folder each round. A node with very
-    many edges costs one partial minimum per task.
+    the number of nodes. Edges and the centres of their nodes are written to the checkpoint folder each
+    round; the join of both is then free to split a node with very many edges over many tasks.
     """
     ends = F.greatest(a, b).alias("a"), F.least(a, b).alias("b")
     edges = cut_lineage(edges.where(F.col(a) != F.col(b)).select(*ends).distinct())

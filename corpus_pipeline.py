@@ -6,9 +6,13 @@ shared folder and read again, so a lost executor never repeats more than one sta
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.text import unused_name
 from cohortlens.llm import bpe, decontamination, language, secrets, similar
 from cohortlens.llm.storage import stored
 from cohortlens.operators.grouping import first_per_group
@@ -17,7 +21,33 @@ from cohortlens.operators.grouping import first_per_group
 #: languages had 0.55 and more, short ones too; sentences in five other languages had 0.30 and less.
 LEAST_FAMILIARITY = 0.45
 
+#: The columns that stages read or change.
+OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_other_columns(stage: Stage) -> Stage:
+    """Carry all other columns through a stage in one struct, so that none is taken for one of its work columns.
+
+    A new column of the stage whose name is taken gets a number after it, as in ``n_tokens_2``.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        own = [c for c in docs.columns if c in OWN_COLUMNS]
+        others = [c for c in docs.columns if c not in OWN_COLUMNS]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        out = stage(spark, docs.select(*own, F.struct(*others).alias("other_columns")), sf_dir)
+        used = {c.lower() for c in docs.columns}
+        new = [F.col(c).alias(unused_name(c, used)) for c in out.columns if c not in (*own, "other_columns")]
+        return out.select(*(F.col("other_columns")[c].alias(c) if c in others else c for c in docs.columns if c in others or c in out.columns), *new)
+
+    return run
+
 
+@keeps_other_columns
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language; drop texts without letters or like no known language."""
     found = language.identify(docs, language.train(docs), familiar="lang_familiarity")
@@ -25,6 +55,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return found.where(known).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+@keeps_other_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones, and one row of each id.
 
@@ -40,18 +71,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return kept.join(repeated, "doc_id", "left_anti").unionByName(firsts)
 
 
+@keeps_other_columns
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return decontamination.find_contamination(docs, benchmark).where("n_hit = 0").select(docs.columns)
 
 
+@keeps_other_columns
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mark; every document stays."""
     redacted = secrets.redact(secrets.find_secrets(docs))
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@keeps_other_columns
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether they decode to the same text."""
     tokens = bpe.encode(docs.withColumn("original", F.coalesce("text", F.lit(""))), decoded="decoded")
