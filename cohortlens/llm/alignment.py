@@ -31,6 +31,9 @@ from cohortlens.llm.storage import stored
 #: Ends merged in one piece.
 PIECE = 512
 
+#: Bytes of text aligned at once; temporary arrays take about fifty times as much.
+RUN_BYTES = 1_000_000
+
 #: Bytes of text whose alignments form a block; one longer text is a block of its own.
 BLOCK_BYTES = 12_000_000
 
@@ -161,7 +164,7 @@ def align(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary:
         kind = np.uint16 if max(pairs.width, len(pieces.token_bytes)) <= 1 << 16 else np.uint32
         block, filled = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for start, data, offsets in text_runs(batch.column(text)):
+            for start, data, offsets in text_runs(batch.column(text), RUN_BYTES):
                 if filled and filled + len(data) > BLOCK_BYTES:
                     block, filled = block + 1, 0
                 filled += len(data)
