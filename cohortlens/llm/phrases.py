@@ -34,7 +34,7 @@ UNKNOWN = "und"
 BITMAP_BITS = 27
 
 #: Rows in a container before it is merged or bursts, and in a trie before it leaves.
-CONTAINER, TRIE = 100_000, 1_500_000
+CONTAINER, TRIE = 50_000, 600_000
 
 _BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _WORD_BYTES = ~(_BREAKS | np.isin(np.arange(256), [0x20, 0x09]))
@@ -124,7 +124,7 @@ def _frequent_bits(docs: DataFrame, least: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in chunks(batch.column("text"), 4 << 20):
+            for start, stop in chunks(batch.column("text")):
                 part = batch.slice(start, stop - start)
                 _, continues, single, double, _ = _spoken(part.column("text"), part.column("lang"))
                 keys, counts = np.unique(np.concatenate([single, double[continues]]), return_counts=True)
@@ -156,7 +156,7 @@ def count_phrases(docs: DataFrame, least: int = 100, text: str = "text", lang: s
 
         trie, names = PhraseTrie(), pa.array([], type=pa.binary())
         for batch in batches:
-            for start, stop in chunks(batch.column("text"), 4 << 20):
+            for start, stop in chunks(batch.column("text")):
                 part = batch.slice(start, stop - start)
                 words, continues, single, double, lang_of = _spoken(part.column("text"), part.column("lang"))
                 langs = part.column("lang").dictionary_encode().dictionary
