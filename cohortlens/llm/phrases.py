@@ -119,8 +119,8 @@ def _spoken(texts: pa.Array, langs: pa.Array) -> tuple[Words, np.ndarray, np.nda
     return words, continues, single, mix(single * np.uint64(3) + np.r_[single[1:], single[:1]]), lang
 
 
-def _frequent_bits(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the hashes of all words and word pairs that occur at least ``least`` times."""
+def _frequent_bits(docs: DataFrame, least: int, size: int) -> np.ndarray:
+    """A bitmap of 2 ** ``size`` bits with the hashes of all words and word pairs that occur at least ``least`` times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,27 +131,27 @@ def _frequent_bits(docs: DataFrame, least: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
     frequent = docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = frequent.select(F.shiftrightunsigned("key", 64 - BITMAP_BITS).alias("bit"))
+    bit = frequent.select(F.shiftrightunsigned("key", 64 - size).alias("bit"))
     filled = bit.groupBy(F.shiftright("bit", 5).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 31 as int)))").alias("bits"))
-    table, found = np.zeros(1 << (BITMAP_BITS - 5), dtype=np.uint32), filled.toArrow()
+    table, found = np.zeros(1 << (size - 5), dtype=np.uint32), filled.toArrow()
     table[found.column("place").to_numpy()] = found.column("bits").to_numpy()
     return table
 
 
-def count_phrases(docs: DataFrame, least: int = 100, text: str = "text", lang: str = "lang") -> DataFrame:
+def count_phrases(docs: DataFrame, least: int = 100, text: str = "text", lang: str = "lang", bitmap_bits: int = BITMAP_BITS) -> DataFrame:
     """Number of occurrences of every phrase of 1 to ``LONGEST`` words that occurs at least ``least`` times.
 
     Columns lang, phrase (words joined by spaces), n_words and n; overlapping occurrences count. The empty
     phrase has the number of all words of the language. A null language is ``und``; null texts have no words.
     """
     docs = docs.select(F.col(text).alias("text"), F.coalesce(lang, F.lit(UNKNOWN)).alias("lang"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_bits(docs, least))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_bits(docs, least, bitmap_bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value
 
         def frequent(keys: np.ndarray) -> np.ndarray:
-            place = keys >> np.uint64(64 - BITMAP_BITS)
+            place = keys >> np.uint64(64 - bitmap_bits)
             return (bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
 
         trie, names = PhraseTrie(), pa.array([], type=pa.binary())
@@ -161,7 +161,8 @@ def count_phrases(docs: DataFrame, least: int = 100, text: str = "text", lang: s
                 words, continues, single, double, lang_of = _spoken(part.column("text"), part.column("lang"))
                 langs = part.column("lang").dictionary_encode().dictionary
                 yield _counted(langs, [""] * len(langs), 0, np.bincount(lang_of, minlength=len(langs)))
-                kept, joined = frequent(single), continues & frequent(double)
+                kept = frequent(single)
+                joined = kept & np.r_[kept[1:], False][: len(kept)] & continues & frequent(double)
                 # Words and languages get numbers that stay the same until the trie leaves.
                 places = np.column_stack([words.starts, words.ends]).ravel()
                 spans = pa.Array.from_buffers(pa.binary(), max(len(places) - 1, 0), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(words.data)])

@@ -51,6 +51,12 @@ def test_phrases_equal_listing_all_sequences(spark):
     assert phrases.find_collocations(docs.limit(0)).count() == 0
 
 
+def test_a_crowded_bitmap_changes_no_count(spark):
+    docs = spark.createDataFrame(made_up_texts(800), "lang string, text string")
+    few, many = (sorted(tuple(r) for r in phrases.count_phrases(docs, 60, bitmap_bits=bits).collect()) for bits in (7, 27))
+    assert few == many and len(many) > 20
+
+
 def test_full_containers_burst_without_losing_counts(monkeypatch):
     monkeypatch.setattr(phrases, "CONTAINER", 40)
     rng, trie = np.random.default_rng(8), phrases.PhraseTrie()
