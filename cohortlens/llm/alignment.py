@@ -32,7 +32,10 @@ from cohortlens.llm.storage import stored
 PIECE = 512
 
 #: Bytes of text aligned at once; temporary arrays take about fifty times as much.
-RUN_BYTES = 1_000_000
+RUN_BYTES = 500_000
+
+#: Fragments that a Python worker remembers of either vocabulary; it holds both.
+REMEMBERED = 150_000
 
 #: Bytes of text whose alignments form a block; one longer text is a block of its own.
 BLOCK_BYTES = 12_000_000
@@ -161,6 +164,7 @@ def align(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pieces = loaded(PlainBytePairs, first.value), loaded(Pieces, second.value)
+        pairs.table.remembered = pieces.table.remembered = REMEMBERED
         kind = np.uint16 if max(pairs.width, len(pieces.token_bytes)) <= 1 << 16 else np.uint32
         block, filled = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
