@@ -1,8 +1,8 @@
 """Fixed phrases of each language: word sequences that occur more often than their parts suggest.
 
-A phrase can only occur ``least`` times if all its words and word pairs do. These are counted first, by hashes,
-and a bitmap of the frequent ones tells every task which phrases can matter. The bitmap has a fixed size;
-pairs that share a bit are let through and only cost time.
+A phrase can only occur ``least`` times if all sequences of up to three of its words do. These are counted
+first, by hashes, and a bitmap of the frequent ones tells every task which phrases can matter. The bitmap has a
+fixed size; sequences that share a bit are let through and only cost time.
 
 Those phrases are counted in a burst trie. A container holds all phrases that begin with the same words. When it is full, the
 word in its middle gets a container of its own one level deeper, so only frequent beginnings become branches. When
@@ -106,8 +106,16 @@ def beginnings(rows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         yield length, rows[starts[whole], : length + 1], np.add.reduceat(rows[:, -1], starts)[whole]
 
 
-def _spoken(texts: pa.Array, langs: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words; whether the next word continues the piece; hashes of words and of pairs; language number of each word."""
+def _next(values: np.ndarray) -> np.ndarray:
+    """The value of the following word; the last one has zero."""
+    return np.r_[values[1:], np.zeros(1, dtype=values.dtype)][: len(values)]
+
+
+def _spoken(texts: pa.Array, langs: pa.Array) -> tuple[Words, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Words, language number of each word, and sequences of one, two and three words from each word on.
+
+    For each length: whether the sequence lies within one piece, and its hash.
+    """
     words = find_words(texts, _WORD_BYTES, lower=True)
     owner = words.text_of_word()
     coded = langs.dictionary_encode()
@@ -115,19 +123,23 @@ def _spoken(texts: pa.Array, langs: pa.Array) -> tuple[Words, np.ndarray, np.nda
     lang = coded.indices.to_numpy()[owner]
     piece = np.cumsum(_BREAKS[words.data])[words.starts]
     continues = np.r_[(owner[1:] == owner[:-1]) & (piece[1:] == piece[:-1]), False] if len(owner) else np.zeros(0, dtype=bool)
-    single = mix(words.hashes ^ seeds[lang]) if len(owner) else words.hashes
-    return words, continues, single, mix(single * np.uint64(3) + np.r_[single[1:], single[:1]]), lang
+    hashes = mix(words.hashes ^ seeds[lang]) if len(owner) else words.hashes
+    sequences = [(np.ones(len(owner), dtype=bool), hashes)]
+    for whole in (continues, continues & _next(continues)):
+        hashes = mix(hashes * np.uint64(3) + _next(hashes))
+        sequences.append((whole, hashes))
+    return words, lang, sequences
 
 
 def _frequent_bits(docs: DataFrame, least: int, size: int) -> np.ndarray:
-    """A bitmap of 2 ** ``size`` bits with the hashes of all words and word pairs that occur at least ``least`` times."""
+    """A bitmap of 2 ** ``size`` bits with the hashes of all sequences of up to three words that occur ``least`` times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in chunks(batch.column("text")):
                 part = batch.slice(start, stop - start)
-                _, continues, single, double, _ = _spoken(part.column("text"), part.column("lang"))
-                keys, counts = np.unique(np.concatenate([single, double[continues]]), return_counts=True)
+                sequences = _spoken(part.column("text"), part.column("lang"))[2]
+                keys, counts = np.unique(np.concatenate([hashes[whole] for whole, hashes in sequences]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
     frequent = docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -158,11 +170,11 @@ def count_phrases(docs: DataFrame, least: int = 100, text: str = "text", lang: s
         for batch in batches:
             for start, stop in chunks(batch.column("text")):
                 part = batch.slice(start, stop - start)
-                words, continues, single, double, lang_of = _spoken(part.column("text"), part.column("lang"))
+                words, lang_of, sequences = _spoken(part.column("text"), part.column("lang"))
                 langs = part.column("lang").dictionary_encode().dictionary
                 yield _counted(langs, [""] * len(langs), 0, np.bincount(lang_of, minlength=len(langs)))
-                kept = frequent(single)
-                joined = kept & np.r_[kept[1:], False][: len(kept)] & continues & frequent(double)
+                kept, joined, tripled = (whole & frequent(hashes) for whole, hashes in sequences)
+                joined &= kept & _next(kept)
                 # Words and languages get numbers that stay the same until the trie leaves.
                 places = np.column_stack([words.starts, words.ends]).ravel()
                 spans = pa.Array.from_buffers(pa.binary(), max(len(places) - 1, 0), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(words.data)])
@@ -177,6 +189,8 @@ def count_phrases(docs: DataFrame, least: int = 100, text: str = "text", lang: s
                 goes_on = np.ones(len(at), dtype=bool)
                 for k in range(1, LONGEST):
                     goes_on &= joined[np.minimum(at + k - 1, len(joined) - 1)]
+                    if k > 1:
+                        goes_on &= tripled[np.minimum(at + k - 2, len(tripled) - 1)]
                     rows[goes_on, k + 1] = number[at[goes_on] + k]
                 trie.add(rows)
                 if trie.size > TRIE:
