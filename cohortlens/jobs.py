@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,6 +323,32 @@ def report_export_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.as_text(Run(spark, source_dir, materialize=True).student_report())
 
 
+def changed_report_rows(spark: SparkSession, source_dir: str, last_run: dt.datetime = dt.datetime(2026, 10, 1),
+                        last_digests: str | None = None, target: str | None = None) -> DataFrame:
+    """The report rows that differ from the last delivery, which are all that destinations need.
+
+    ``last_digests`` is the ``digests`` folder left by the last run. Without one, the last delivery is rebuilt from the
+    rows that the tables held at ``last_run``. New and changed rows are stored in full in ``target``, a new folder.
+    """
+    from cohortlens.plans import changes
+
+    def delivered(inputs: Inputs) -> DataFrame:
+        r = Run(spark, inputs=inputs, materialize=True)
+        return changes.delivered_rows(r.student_report(), r.routed_report())
+
+    inputs = Inputs(spark, source_dir)
+    if last_digests:
+        last = spark.read.parquet(last_digests)
+    else:
+        then = inputs
+        for table, arrival in (("activities", "loaded_at"), ("purchases", "created_on")):
+            known = F.col(arrival).isNull() | (F.col(arrival) <= F.lit(last_run))
+            then = then.with_table(table, inputs[table].where(known))
+        last = changes.row_digests(delivered(then))
+    target = target or os.path.join(output_root(spark), f"changed_report_rows-{uuid.uuid4().hex}")
+    return changes.write_changes(cut_lineage(delivered(inputs)), last, target)
+
+
 # Data quality
 
 def input_load_validation(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -616,8 +643,41 @@ def time_to_first_practice_test(spark: SparkSession, source_dir: str, run_time:
     return progress.time_to_first_practice_test(r.inputs, r.rc, r.parts.enrollments, r.profile(), run_time)
 
 
+def students_by_any_period(spark: SparkSession, source_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Different students active in every span of months, per product and overall.
+
+    The summaries of days that answer any other span too are stored in ``summaries_path``, a new folder.
+    """
+    from cohortlens.plans import periods
+
+    summaries_path = summaries_path or os.path.join(output_root(spark), f"active_students-{uuid.uuid4().hex}")
+    periods.active_student_summaries(Run(spark, source_dir).parts.eligible).write.parquet(summaries_path)
+    return periods.students_by_months(spark.read.parquet(summaries_path))
+
+
+def common_study_paths(spark: SparkSession, source_dir: str, min_score: float = 155, min_share: float = 0.02) -> DataFrame:
+    """Orders of activities that many students followed before a good final score."""
+    from cohortlens.plans import paths
+
+    r = Run(spark, source_dir)
+    return paths.common_study_paths(r.milestones(), r.first_completions(), min_score, min_share)
+
+
 # Models
 
+def next_activity_recommendations(spark: SparkSession, source_dir: str, quality_path: str | None = None) -> DataFrame:
+    """The ten activities each student is likeliest to do next.
+
+    How often held-out activities are found is stored in ``quality_path``, a new folder.
+    """
+    from cohortlens.plans import paths
+
+    first = cut_lineage(Run(spark, source_dir).first_completions())
+    quality_path = quality_path or os.path.join(output_root(spark), f"recommendation_quality-{uuid.uuid4().hex}")
+    paths.recommendation_quality(first).write.parquet(quality_path)
+    return paths.next_activities(first)
+
+
 def exam_difficulty_estimates(spark: SparkSession, source_dir: str, abilities_path: str | None = None) -> DataFrame:
     """Exam difficulties from first-attempt correct counts; student abilities written aside."""
     from cohortlens.plans import models
