@@ -19,7 +19,7 @@ from cohortlens.config import DEFAULT_CONFIG, ReportConfig
 from cohortlens.plans import cohorts, delivery, extracts, report, routing, settings
 from cohortlens.plans.report import ReportParts
 from cohortlens.session import cut_lineage, output_root
-from cohortlens.sources.tables import Inputs
+from cohortlens.sources.tables import Inputs, table_path
 
 
 class Run:
@@ -445,6 +445,35 @@ def load_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.load_anomalies(Inputs(spark, source_dir)["activities"])
 
 
+def score_store_migration(spark: SparkSession, source_dir: str, target: str | None = None,
+                          run_time: dt.datetime | None = None) -> DataFrame:
+    """Every legacy score with its right value and what its migrated copy needed.
+
+    The finished copies, and legacy rows that can't be read, are stored in ``target``, a new folder.
+    """
+    from cohortlens.plans import migration
+
+    inputs = Inputs(spark, source_dir)
+    target = target or os.path.join(output_root(spark), f"migrated_scores-{uuid.uuid4().hex}")
+    return migration.migrate_scores(inputs["legacy_scores"], inputs["migrated_scores"], run_time or dt.datetime.now(), target)
+
+
+def activity_change_merge(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The activity table after all changes of its change log, read as a stream.
+
+    Deliveries may come as files of their own: all whose names begin with ``activity_changes`` are read. ``target`` is a
+    new folder for the merged table, the changes set aside and the stream's progress.
+    """
+    from cohortlens.streaming import feeds, merges
+
+    target = target or os.path.join(output_root(spark), f"current_activities-{uuid.uuid4().hex}")
+    merges.start_activity_table(Inputs(spark, source_dir)["activities"], f"{target}/activities")
+    changes = feeds.read_feed(spark, table_path(source_dir, "activity_changes*"), "activity_changes")
+    merges.merge_activity_changes(changes, f"{target}/activities", f"{target}/set_aside", f"{target}/progress").awaitTermination()
+    return merges.read_activity_table(spark, f"{target}/activities").select(
+        "activity_id", "history_db_id", "enrollment_id", "activity_name", "activity_type", "status", "date_created", "date_completed")
+
+
 def pre_enrollment_completions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completions dated before their enrollment, per student."""
     from cohortlens.plans import quality

@@ -49,6 +49,15 @@ SCHEMAS: dict[str, T.StructType] = {
     "legacy_scores": _schema(
         ("activity_id", _L), ("history_db_id", _S), ("score_name", _S), ("score_value", _S)
     ),
+    "migrated_scores": _schema(
+        ("score_id", _L), ("activity_id", _L), ("history_db_id", _S), ("score_name", _S),
+        ("score_value", _D), ("migrated_at", _TS),
+    ),
+    "activity_changes": _schema(
+        ("delivery_no", _L), ("arrived_at", _TS), ("change_no", _L), ("changed_at", _TS),
+        ("operation", _S), ("activity_id", _L), ("history_db_id", _S), ("enrollment_id", _L),
+        ("activity_name", _S), ("status", _S), ("date_created", _TS), ("date_completed", _TS),
+    ),
     "product_lists": _schema(
         ("row_no", _I), ("list_name", _S), ("product_code", _S), ("active", _I),
         ("destination_id", _S),
