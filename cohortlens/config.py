@@ -55,6 +55,20 @@ class ReportConfig:
     # Run stamps are the run time shifted by this many hours, without daylight saving.
     run_stamp_shift_hours: int = 5
     run_stamp_format: str = "%Y%m%d_%H%M"
+    # Headers of exported reports; other columns keep their names. {name} stands for that checklist's number of items.
+    export_headers: tuple[tuple[str, str], ...] = (
+        ("first_name", "First Name"),
+        ("last_name", "Last Name"),
+        ("email", "Email"),
+        ("product_codes", "Product code"),
+        ("class_codes", "Class code"),
+        ("class_start_date", "Class start date"),
+        ("enrollment_count", "# Enrollments"),
+        ("product_count", "# Products"),
+        ("videos_done", "# of Videos out of {videos}"),
+        ("perform_quizzes_done", "# of Perform Quiz out of {perform_quizzes}"),
+        ("review_quizzes_done", "# of Review Quiz out of {review_quizzes}"),
+    )
     # Use the latest instead of the earliest companion completion as class date.
     companion_date_latest: bool = False
     # Largest configuration table the planner accepts before refusing to inline it.

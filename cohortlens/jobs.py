@@ -286,7 +286,8 @@ def deliver(run: Run, target: str, run_time: dt.datetime) -> DataFrame:
     delivery.write_destination_tables(report_rows, detail_rows, target)
     stored = {o: delivery.read_if_present(spark, os.path.join(target, o)) for o in delivery.OUTPUTS}
     stamp = delivery.run_stamp(run_time, rc.settings.run_stamp_shift_hours, rc.settings.run_stamp_format)
-    delivery.write_csv_snapshot(spark, target, stamp, {o: df for o, df in stored.items() if df is not None}, destinations)
+    delivery.write_csv_snapshot(spark, target, stamp, {o: df for o, df in stored.items() if df is not None}, destinations,
+                                settings.export_headers(run.inputs, run.config))
     counts = {o: delivery.stored_counts(spark, os.path.join(target, o)) for o in delivery.OUTPUTS}
     return delivery.counts_per_destination(destinations, counts)
 
@@ -315,7 +316,8 @@ def report_csv_snapshot(spark: SparkSession, source_dir: str, target: str | None
     detail_rows = routing.routed_detail_rows(run.parts.detail, run.detail_pairs())
     stamp = delivery.run_stamp(run_time, rc.settings.run_stamp_shift_hours, rc.settings.run_stamp_format)
     return delivery.write_csv_snapshot(spark, target, stamp, {"report": report_rows, "detail": detail_rows},
-                                       settings.destination_routes(run.inputs).select("destination_id"))
+                                       settings.destination_routes(run.inputs).select("destination_id"),
+                                       settings.export_headers(run.inputs, run.config))
 
 
 def report_export_text(spark: SparkSession, source_dir: str) -> DataFrame:

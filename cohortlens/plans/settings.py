@@ -8,6 +8,7 @@ Spark can fold them and push them down to the scans.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -177,3 +178,10 @@ def resolve(inputs: Inputs, config: ReportConfig = DEFAULT_CONFIG) -> ResolvedCo
         categories=tuple(categories),
         settings=config,
     )
+
+
+def export_headers(inputs: Inputs, config: ReportConfig = DEFAULT_CONFIG) -> dict[str, str]:
+    """Column name to header for exported reports, with the present lengths of the checklists."""
+    counts = checklist_items(inputs, config).groupBy("checklist").agg(F.count(F.lit(1)).alias("items")).collect()
+    lengths = defaultdict(int, {r["checklist"]: r["items"] for r in counts})
+    return {column: header.format_map(lengths) for column, header in config.export_headers}

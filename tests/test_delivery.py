@@ -36,6 +36,9 @@ def test_delivery_stores_routed_rows_and_reruns_to_the_same_state(spark, sf001,
     snap = os.path.join(target, "snapshots", "run_stamp=20260301_2330")
     assert os.path.isdir(os.path.join(snap, "report")) and os.path.isdir(os.path.join(snap, "detail"))
     back = spark.read.option("header", True).csv(os.path.join(snap, "report"))
+    items = jobs.checklist_items(spark, sf001).where("checklist = 'videos'").count()
+    assert {"student_id", "First Name", "# Enrollments", f"# of Videos out of {items}"} <= set(back.columns)
+    assert not {"first_name", "enrollment_count", "videos_done"} & set(back.columns)
     assert back.count() == sum(n for _, o, n in first if o == "report")
 
 
