@@ -26,7 +26,6 @@ def common_study_paths(milestones: DataFrame, first: DataFrame, min_score: float
     ``min_score`` or more, and at least ``min_share`` of them, followed it. ``share`` is that share, ``other_share``
     the same among students with lower scores (NULL without such students).
     """
-    spark = first.sparkSession
     exams = cut_lineage(milestones.where(F.col("final_score_value").isNotNull() & F.col("final_date_created").isNotNull()).select(
         "student_id", "final_date_created", (F.col("final_score_value") >= min_score).alias("good")))
     totals = exams.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("others")).first()

@@ -1,8 +1,8 @@
 """The activity table kept current from its change log.
 
-The table is stored in parts by ranges of ``activity_id``. Attempts are numbered as they are made, so changes, which are mostly about
-recent attempts, reach few parts, and the number of parts grows with the table. Only those parts are read and
-rewritten.
+The table is stored in parts by ranges of ``activity_id``. Attempts are numbered as they are made, so changes, which
+are mostly about recent attempts, reach few parts, and the number of parts grows with the table. Only those parts are
+read and rewritten.
 
 Every row keeps the number of the change that counted last, and deleted attempts stay as hidden rows. A change that
 arrives late, twice or after a restart therefore never undoes a newer one.
