@@ -8,7 +8,8 @@ is a product of the document by n-gram incidence matrix with its transpose, in b
    hold each n-gram.
 2. Documents that share too few of their entries with anyone are left out, and so are the most
    frequent entries of the others: linked documents still meet in a rarer one. Documents that meet
-   are put into one cluster.
+   there and share enough other entries are put into one cluster. One passage in common is not enough,
+   so clusters don't grow together as the corpus grows.
 3. Blocks of documents. Within a cluster all overlaps are counted from the whole sets, and pairs
    below the bound that follows from their sizes are discarded. Large clusters are cut into several
    blocks, each pair of which is a task of its own.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import stored
@@ -35,6 +36,8 @@ WORDS = 5
 PERCENT = 75
 #: n-grams of the documents compared in one task, and overlap counts made at once.
 BLOCK_ENTRIES, COUNTS_AT_ONCE = 3_000_000, 4_000_000
+#: Up to this many documents that hold one n-gram are paired with each other.
+FEW_HOLDERS = 32
 
 _SPACED = byte_table("spaced")
 
@@ -63,7 +66,11 @@ def shingles(texts: pa.Array, words_each: int = WORDS) -> tuple[np.ndarray, np.n
 
 def shared_entries(size: np.ndarray) -> np.ndarray:
     """Entries that two linked documents share at least, if both have this many n-grams or more."""
-    return 1 + size // 16
+    return np.minimum(size - size // 4, 8 + size // 16)
+
+
+def _shared_entries(size: Column) -> Column:
+    return F.least(size - F.floor(size / 4), 8 + F.floor(size / 16))
 
 
 def _entries(docs: DataFrame, blocks: int, words_each: int) -> DataFrame:
@@ -141,12 +148,28 @@ def _summaries(docs: DataFrame, words_each: int) -> DataFrame:
 
 
 def _meeting(representatives: DataFrame) -> DataFrame:
-    """Pairs of each document with the first one it meets in a rare enough entry, for every entry."""
-    needed = 1 + F.floor(F.ceil(F.col("size") * 3 / 4) / 16)
+    """Pairs of documents that connect, directly or over others, all documents that may be linked.
+
+    Where few documents hold an entry, these are all pairs of them that also share as many entries as
+    linked ones must. A passage that two texts have in common doesn't suffice then, which would in time
+    connect most of a large corpus. Where many hold it, each is paired with the first.
+    """
+    needed = _shared_entries(F.ceil(F.col("size") * 3 / 4))
     kept = F.slice(F.array_sort("entries"), F.lit(1), (F.size("entries") - needed + 1).cast("int"))
-    single = representatives.where(F.size("entries") >= needed).select("id", F.explode(kept).alias("e")).select("id", F.col("e.hash").alias("hash"))
-    first = single.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    return single.join(first, "hash").where("id > first_id").select("id", "first_id").distinct()
+    entered = representatives.where(F.size("entries") >= needed)
+    single = entered.select("id", "size", F.explode(kept).alias("e")).select("id", "size", F.col("e.hash").alias("hash"))
+    holders = single.groupBy("hash").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    met = single.join(holders, "hash")
+    many = met.where((F.col("holders") > FEW_HOLDERS) & (F.col("id") > F.col("first_id"))).select("id", "first_id").distinct()
+    few = met.where(F.col("holders") <= FEW_HOLDERS).groupBy("hash").agg(F.collect_list(F.struct("id", "size")).alias("docs"))
+    few = few.select(F.explode("docs").alias("a"), "docs")
+    smaller = F.filter("docs", lambda b: (b["id"] < F.col("a.id")) & (4 * F.least(b["size"], "a.size") >= 3 * F.greatest(b["size"], "a.size")))
+    pairs = few.select(F.col("a.id").alias("id"), F.explode(smaller).alias("b")).select("id", F.col("b.id").alias("first_id")).distinct()
+    hashes = entered.select("id", "size", F.col("entries.hash").alias("hashes"))
+    others = hashes.select(F.col("id").alias("first_id"), F.col("size").alias("first_size"), F.col("hashes").alias("first_hashes"))
+    shared = F.size(F.array_intersect("hashes", "first_hashes"))
+    enough = shared >= _shared_entries(F.least("size", "first_size"))
+    return pairs.join(hashes, "id").join(others, "first_id").where(enough).select("id", "first_id").unionByName(many)
 
 
 def overlaps(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:

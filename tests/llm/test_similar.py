@@ -62,6 +62,14 @@ def test_large_clusters_in_several_blocks(spark, monkeypatch):
     assert found == brute_force(docs)
 
 
+def test_a_common_passage_does_not_join_clusters(spark):
+    # Made-up texts, of which each shares one passage with the next and no two are similar.
+    words = [[f"w{i}x{j}" for j in range(60)] for i in range(40)]
+    docs = [(i, " ".join(words[i] + words[(i + 1) % 40][:15])) for i in range(40)]
+    frame = spark.createDataFrame(docs, "id long, text string")
+    assert similar._meeting(similar._summaries(frame, 5)).count() == 0
+
+
 def test_overlaps_in_small_steps(monkeypatch):
     rng = np.random.default_rng(8)
     sets = [np.unique(rng.integers(0, 30, rng.integers(1, 40))).astype(np.uint64) for _ in range(80)]
