@@ -89,7 +89,8 @@ def presence(texts: pa.Array) -> np.ndarray:
 
 def _normal(found: np.ndarray) -> np.ndarray:
     rows = found.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))  # in place: with all training texts this is the largest table
+    return rows
 
 
 def usual_rates(found: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray) -> np.ndarray:
@@ -160,7 +161,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str
     rows = rows.sort_by([("label", "ascending"), ("bits", "ascending")])
     found = np.unpackbits(np.frombuffer(b"".join(rows.column("bits").to_pylist()), dtype=np.uint8).reshape(len(rows), -1), axis=1)
     grams = [tuple(x.values.to_numpy() for x in pair) for pair in zip(rows.column("grams"), rows.column("counts"), strict=True)]
-    return fit(found.astype(bool), rows.column("label").to_pylist(), grams)
+    return fit(found.view(bool), rows.column("label").to_pylist(), grams)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred", score: str = "lang_score", familiar: str | None = None) -> DataFrame:

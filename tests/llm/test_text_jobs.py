@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,15 @@ def test_no_documents_give_no_rows(spark, scratch_dir, tables):
         assert found.count() == 0 and found.dtypes == job(spark, tables).dtypes
 
 
+def test_normal_rows_are_held_once():
+    found = np.ones((200, language.BINS), dtype=bool)
+    tracemalloc.start()
+    rows = language._normal(found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.2 * rows.nbytes
+
+
 def test_toxicity_of_a_pair_of_neutral_words():
     # Made-up texts that are labelled toxic if they hold both of two words or neither.
     rng, words = random.Random(5), [f"w{i}" for i in range(2000)]
