@@ -77,3 +77,14 @@ def test_snapshot_gives_text_back_as_written(spark, scratch_dir):
     back = spark.read.options(**delivery.CSV_FORMAT).option("multiLine", True).csv(f"{folder}/destination_id=001").collect()
     assert [tuple(r) for r in back] == [(' a\nb "c", ', "2024-03-10 02:30:00.000005")]
     assert spark.read.options(**delivery.CSV_FORMAT).csv(f"{folder}/destination_id=empty").columns == ["cell", "at"]
+
+
+def test_snapshot_files_stay_small_enough_for_one_task(spark, scratch_dir, monkeypatch):
+    from cohortlens.plans import delivery
+
+    monkeypatch.setattr(delivery, "ROWS_PER_CSV_FILE", 10)
+    rows = spark.range(45).coalesce(1).selectExpr("'d' AS destination_id", "string(id) AS cell")
+    found = delivery.write_csv_output(spark, rows, f"{scratch_dir}/out", ["d"])
+    assert [tuple(r) for r in found.collect()] == [("d", 45)]
+    per_file = spark.read.text(f"{scratch_dir}/out").groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in per_file) == 11  # with the header
