@@ -21,3 +21,11 @@ def plan_of(df):
 
 def test_activities_of_a_busy_enrollment_are_not_sorted(spark, sf001, no_broadcast):
     assert "ShuffledHashJoin [enrollment_id" in plan_of(Run(spark, sf001).parts.eligible)
+
+
+def test_activities_are_not_gathered_by_student_for_the_detail(spark, sf001, no_broadcast):
+    run = Run(spark, sf001)
+    for detail in (run.parts.detail, run.routed_detail()):
+        plan = plan_of(detail)
+        assert "Union" in plan
+        assert "hashpartitioning(student_id" not in plan[:plan.index("Union")]
