@@ -17,6 +17,7 @@ from cohortlens.functions.dates import parse_free_date, whole_days_between, whol
 from cohortlens.functions.predicates import in_codes
 from cohortlens.functions.text import blank_to_null
 from cohortlens.operators.edits import close_texts
+from cohortlens.operators.grouping import repeats_together
 from cohortlens.operators.overlaps import overlap_summary
 from cohortlens.plans.cohorts import cancelled_enrollments, in_window, test_account_filter
 from cohortlens.plans.extracts import unified_scores
@@ -114,7 +115,7 @@ def config_validation(inputs: Inputs, config: ReportConfig = DEFAULT_CONFIG) ->
 
 def activity_dedup(inputs: Inputs) -> DataFrame:
     """Distinct rows of the activity table: exact reload copies appear once."""
-    return inputs["activities"].distinct()
+    return repeats_together(inputs["activities"]).distinct()
 
 
 def orphan_activities(inputs: Inputs) -> DataFrame:

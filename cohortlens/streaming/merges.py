@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlens.operators.grouping import repeats_together
 from cohortlens.streaming.feeds import ACTIVITY_COLUMNS, run_stream
 from cohortlens.streaming.tables import append_new_rows, overwrite_partitions, read_or_none
 
@@ -32,7 +33,7 @@ def _part(ids_per_part: int) -> Column:
 def start_activity_table(activities: DataFrame, target: str, ids_per_part: int = IDS_PER_PART) -> None:
     """Store the activities, reloaded copies removed, in the new folder ``target``, ready for changes."""
     unchanged = [F.lit(None).cast("struct<change_no: long, delivery_no: long>").alias("version"), F.lit(False).alias("deleted")]
-    activities.distinct().select(*ACTIVITY_COLUMNS, *unchanged, _part(ids_per_part)).write.partitionBy("part").parquet(target)
+    repeats_together(activities).distinct().select(*ACTIVITY_COLUMNS, *unchanged, _part(ids_per_part)).write.partitionBy("part").parquet(target)
 
 
 def read_activity_table(spark: SparkSession, target: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 
 from cohortlens.jobs import Run
+from cohortlens.plans import quality
+from cohortlens.sources.tables import Inputs
 
 
 @pytest.fixture
@@ -29,3 +31,8 @@ def test_activities_are_not_gathered_by_student_for_the_detail(spark, sf001, no_
         plan = plan_of(detail)
         assert "Union" in plan
         assert "hashpartitioning(student_id" not in plan[:plan.index("Union")]
+
+
+def test_equal_rows_meet_before_they_are_combined(spark, sf001):
+    plan = plan_of(quality.activity_dedup(Inputs(spark, sf001)))
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(activity_id")
