@@ -38,11 +38,10 @@ def quarantined_rows(df: DataFrame, table: str) -> DataFrame:
 def load_counts(df: DataFrame, table: str) -> DataFrame:
     """rows_read, rows_quarantined and rows_repeated of one table in one pass per shape.
 
-    Repeats are counted per group of identical rows (n equal rows add n - 1),
-    with a hash aggregation over all columns that combines map-side.
+    Repeats are counted per group of identical rows (n equal rows add n - 1).
     """
     bad = _any_null(REQUIRED_COLUMNS[table])
-    groups = df.groupBy(*df.columns).agg(
+    groups = repeats_together(df).groupBy(*df.columns).agg(
         F.count(F.lit(1)).alias("n"), F.max(bad.cast("int")).alias("bad")
     )
     return groups.agg(

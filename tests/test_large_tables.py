@@ -34,5 +34,15 @@ def test_activities_are_not_gathered_by_student_for_the_detail(spark, sf001, no_
 
 
 def test_equal_rows_meet_before_they_are_combined(spark, sf001):
-    plan = plan_of(quality.activity_dedup(Inputs(spark, sf001)))
-    assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(activity_id")
+    activities = Inputs(spark, sf001)["activities"]
+    for df in (quality.activity_dedup(Inputs(spark, sf001)), quality.load_counts(activities, "activities")):
+        plan = plan_of(df)
+        assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(activity_id")
+
+
+def test_repeats_are_counted_whatever_form_fractions_have(spark):
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, "a", None), (1, "a", None), (2, "a", 0.0)]
+    df = spark.createDataFrame(rows, "score_id long, score_name string, score_value double").selectExpr(
+        "score_id", "1L AS activity_id", "'x' AS history_db_id", "score_name", "score_value")
+    counted = quality.load_counts(df, "scores").first()
+    assert (counted.rows_read, counted.rows_repeated) == (5, 2)
