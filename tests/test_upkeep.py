@@ -35,6 +35,21 @@ def test_appending_twice_adds_nothing_even_without_a_date(spark, scratch_dir):
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
 
 
+def test_appended_days_are_not_spread_over_many_files(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "rows")
+    days = spark.range(4000).selectExpr("id", "date_add(DATE'2024-01-01', int(id % 40)) AS day").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # as with tables too large for few tasks
+    try:
+        for batch in (days.where("id < 2000"), days):
+            append_new_rows(batch, path, ["id"], "day")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(path)
+    assert sorted(r.id for r in stored.collect()) == list(range(4000))
+    # Each of the two batches has 40 days and 8 tasks, which share at most 7 days.
+    assert stored.select(F.input_file_name()).distinct().count() <= 2 * (40 + 7)
+
+
 def test_scores_that_arrive_late_reach_the_stored_report(spark, sf001, scratch_dir):
     inputs = Inputs(spark, sf001)
     late = F.col("score_id") % 3 == 0
