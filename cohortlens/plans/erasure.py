@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.plans.delivery import OUTPUTS, overwrite_partitioned, read_csv_output, read_if_present, write_csv_output
+from cohortlens.session import cut_lineage
 from cohortlens.sources.tables import table_path
 
 ERASED_TABLES = ("persons", "purchases", "course_access", "purchase_transactions", "activities", "scores", "legacy_scores")
@@ -128,10 +129,11 @@ def erase_persons(spark: SparkSession, tables_dir: str, person_ids: DataFrame,
         table.finish_replacing(spark)
 
     persons, purchases, activities = (stored[t].read(spark) for t in ("persons", "purchases", "activities"))
-    ids = person_ids.select("person_id").where(F.col("person_id").isNotNull()).distinct()
-    students = persons.join(ids, "person_id", "left_semi").where(F.col("student_id").isNotNull()).select("student_id").distinct()
-    enrollments = purchases.join(ids, "person_id", "left_semi").select("enrollment_id").distinct()
-    attempts = activities.join(enrollments, "enrollment_id", "left_semi").select("activity_id", "history_db_id").distinct()
+    # Stored once, so that they are not looked up again for each table, and a large table isn't shuffled for few keys.
+    ids = cut_lineage(person_ids.select("person_id").where(F.col("person_id").isNotNull()).distinct())
+    students = cut_lineage(persons.join(ids, "person_id", "left_semi").where(F.col("student_id").isNotNull()).select("student_id").distinct())
+    enrollments = cut_lineage(purchases.join(ids, "person_id", "left_semi").select("enrollment_id").distinct())
+    attempts = cut_lineage(activities.join(enrollments, "enrollment_id", "left_semi").select("activity_id", "history_db_id").distinct())
 
     for table, destinations in delivered.items():
         erase_rows(spark, table, students.select(F.col("student_id").cast("string")) if table.layout == "csv" else students,

@@ -107,3 +107,24 @@ def test_migration_of_the_test_tables(spark, sf001, scratch_dir):
     assert {tuple(r)[:-1] for r in again} == {r[:-1] for r in want} and {r.action for r in again} == {"kept", "unverified"}
     aside = spark.read.parquet(f"{scratch_dir}/first/unreadable")
     assert aside.count() > 0 and aside.where("score_value rlike '^ *[0-9.]+ *$'").count() == 0
+
+
+def test_erasure_looks_up_once_what_belongs_to_the_persons(spark, scratch_dir, monkeypatch):
+    from cohortlens.plans import erasure
+
+    ids = {"person_id": 1, "student_id": 5, "enrollment_id": 2, "activity_id": 3, "history_db_id": "21"}
+    others = {"person_id": 11, "student_id": 15, "enrollment_id": 12, "activity_id": 13, "history_db_id": "21"}
+    for name in erasure.ERASED_TABLES:
+        rows = [tuple(person.get(column) for column in SCHEMAS[name].names) for person in (ids, others)]
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch_dir}/tables/{name}.parquet")
+    erase_rows, read = erasure.erase_rows, []
+
+    def noted(session, table, keys, destinations):
+        read.extend(keys.inputFiles())
+        return erase_rows(session, table, keys, destinations)
+
+    monkeypatch.setattr(erasure, "erase_rows", noted)
+    found = erasure.erase_persons(spark, f"{scratch_dir}/tables", spark.createDataFrame([(1,)], "person_id bigint")).collect()
+    assert {tuple(r) for r in found} == {(name, 1, 1) for name in erasure.ERASED_TABLES}
+    # The tables are compared with stored keys, and not with joins of the tables that are being rewritten.
+    assert read and not [file for file in read if f"{scratch_dir}/tables" in file]
