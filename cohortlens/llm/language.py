@@ -89,38 +89,48 @@ def presence(texts: pa.Array) -> np.ndarray:
 
 def _normal(found: np.ndarray) -> np.ndarray:
     rows = found.astype(np.float32)
-    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))  # in place: with all training texts this is the largest table
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
     return rows
 
 
-def usual_rates(found: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray) -> np.ndarray:
+def _unpacked(bits: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bits, axis=1).view(bool)
+
+
+def _blocks(bits: np.ndarray) -> Iterator[np.ndarray]:
+    """The presence of all bins in a few texts at a time; for all training texts at once it would fill hundreds of MB."""
+    for start in range(0, len(bits), TEXTS_AT_ONCE):
+        yield _unpacked(bits[start : start + TEXTS_AT_ONCE])
+
+
+def usual_rates(bits: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray) -> np.ndarray:
     """Share of one language's texts that hold each bin, divided by its median over the n-grams of a text.
 
     For the median each text is compared with the others only, as an unseen text would be.
     """
-    held = found[own].sum(axis=0)
+    held = sum(found.sum(axis=0) for found in _blocks(bits[own]))
     others = max(1, len(own) - 1)
     means = [np.average(held[grams[i][0]] - 1, weights=grams[i][1]) / others for i in own if len(grams[i][0])]
     usual = np.median(means) if means else 0
     return (held / len(own) / usual if usual > 0 else np.ones(len(held))).astype(np.float32)
 
 
-def fit(found: np.ndarray, labels: list[str], grams: list[tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
-    """Fit on the presence of all bins in labelled texts (one row per text) and on the bins and counts of their letter n-grams."""
+def fit(bits: np.ndarray, labels: list[str], grams: list[tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
+    """Fit on the presence of all bins in labelled texts (one row of packed bits per text) and on the bins and counts of their letter n-grams."""
     languages = sorted(set(labels))
     truth = np.array([[1.0 if x == y else -1.0 for y in languages] for x in labels])
-    rows = _normal(found)
     places = np.argsort([labels[:i].count(x) for i, x in enumerate(labels)], kind="stable")  # languages in turn
-    landmarks = rows[np.sort(places[:LANDMARKS])]
+    landmarks = _normal(_unpacked(bits[np.sort(places[:LANDMARKS])]))
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    features = np.c_[(rows @ landmarks.T) @ whiten, np.ones(len(rows))]
+    kernel = np.concatenate([_normal(found) @ landmarks.T for found in _blocks(bits)])
+    features = np.c_[kernel @ whiten, np.ones(len(kernel))]
     share = np.array([labels.count(x) for x in labels])[:, None]
     ridge = RIDGE * np.eye(features.shape[1])
     solved = np.linalg.solve(features.T @ (features / share) + ridge, features.T @ (truth / share))
     weights = np.r_[whiten @ solved[:-1], solved[-1:]].astype(np.float32)
-    usual = np.array([usual_rates(found, grams, np.flatnonzero(truth[:, i] > 0)) for i in range(len(languages))])
+    usual = np.array([usual_rates(bits, grams, np.flatnonzero(truth[:, i] > 0)) for i in range(len(languages))])
     return LanguageModel(languages, landmarks, weights, usual)
 
 
@@ -159,9 +169,9 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str
     if not len(rows):
         raise ValueError("no labelled text to learn languages from")
     rows = rows.sort_by([("label", "ascending"), ("bits", "ascending")])
-    found = np.unpackbits(np.frombuffer(b"".join(rows.column("bits").to_pylist()), dtype=np.uint8).reshape(len(rows), -1), axis=1)
+    bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), dtype=np.uint8).reshape(len(rows), -1)
     grams = [tuple(x.values.to_numpy() for x in pair) for pair in zip(rows.column("grams"), rows.column("counts"), strict=True)]
-    return fit(found.view(bool), rows.column("label").to_pylist(), grams)
+    return fit(bits, rows.column("label").to_pylist(), grams)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred", score: str = "lang_score", familiar: str | None = None) -> DataFrame:

@@ -47,6 +47,18 @@ def test_normal_rows_are_held_once():
     assert peak < 1.2 * rows.nbytes
 
 
+def test_learning_languages_takes_little_memory(spark):
+    # Made-up words of four made-up languages.
+    rng = random.Random(6)
+    rows = [(i, " ".join("".join(rng.choices("abcdefgh"[i % 4 :], k=5)) for _ in range(20)), f"made-up {i % 4}") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    language.train(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6  # the kernel's rows of all these texts take 210 MB
+
+
 def test_toxicity_of_a_pair_of_neutral_words():
     # Made-up texts that are labelled toxic if they hold both of two words or neither.
     rng, words = random.Random(5), [f"w{i}" for i in range(2000)]
