@@ -11,7 +11,7 @@ from cohortlens.plans import settings
 from cohortlens.sources.config_tables import inputs_with_csv_config, read_config_csv
 from cohortlens.sources.schemas import CONFIG_TABLES, SCHEMAS
 from cohortlens.sources.tables import Inputs, SchemaMismatchError
-from cohortlens.streaming import progress
+from cohortlens.streaming import feeds, progress
 from cohortlens.streaming.tables import append_new_rows, read_keyed, upsert_by_key
 
 
@@ -88,3 +88,15 @@ def test_every_category_name_gets_its_own_column(spark, sf001):
     found = settings.resolve(Inputs(spark, sf001).with_table("assignment_lookup", lookup)).categories
     assert found == (("Product", "product_count_2"), ("product", "product_count_3"), ("Видео", "видео_count"),
                      ("!!", "label_count"), ("Practice Test", "practice_test_count"))
+
+
+def test_counts_of_many_days_are_written_by_several_tasks(spark, scratch_dir):
+    # Made-up activities, two for each of 40 days.
+    made_up = spark.range(80).select(
+        F.col("id").alias("activity_id"), F.lit("completed").alias("status"), F.lit("Quiz").alias("activity_type"),
+        F.expr("timestamp_ntz'2026-01-01' + make_interval(0, 0, 0, cast(id % 40 as int))").alias("date_completed"))
+    batch = spark.createDataFrame([], SCHEMAS["activities"]).unionByName(made_up, allowMissingColumns=True)
+    feeds.daily_completion_handler(f"{scratch_dir}/seen", f"{scratch_dir}/daily")(batch, 0)
+    daily = spark.read.parquet(f"{scratch_dir}/daily")
+    assert daily.count() == 40 and daily.where("activity_type = 'Quiz' and completions = 2").count() == 40
+    assert len({os.path.basename(f).split("-")[1] for f in daily.inputFiles()}) > 1
